@@ -22,7 +22,8 @@ NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")
                   ("&nbsp;", " "), ("&middot;", "·"), ("&copy;", "©")]
 
 _COMMENT = r"(?s)<!--.*?-->"
-_HIDDEN = r"(?is)<(" + "|".join(HIDDEN_ELEMENTS) + r")(?:\s[^>]*)?>.*?(?:</\1\s*>|\z)"
+_HIDDEN = "(?is)" + "|".join(
+    rf"<{name}(?:\s[^>]*)?>.*?(?:</{name}\s*>|\z)" for name in HIDDEN_ELEMENTS)
 _BLOCK = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")(?:\s[^>]*|/)?>"
 _TAG = r"<[A-Za-z/!][^>]*>"
 _NUMERIC = r"&#(?:[0-9]+|[xX][0-9a-fA-F]+);"
@@ -54,7 +55,7 @@ def html_to_text(html: Column) -> Column:
     t = _decode_numeric_entities(t)
     t = F.replace(t, F.lit("&amp;"), F.lit("&"))
     t = F.regexp_replace(t, r"[ \t]+", " ")
-    t = F.regexp_replace(t, r"(?m)^ +| +$", "")
+    t = F.regexp_replace(t, r"(^|\n) +| +(\n|$)", "$1$2")
     t = F.regexp_replace(t, r"\n{2,}", "\n")
     return F.regexp_replace(t, r"^[ \n]+|[ \n]+$", "")
 

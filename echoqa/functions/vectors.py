@@ -69,7 +69,10 @@ def vector_distances(a: Column, b: Column) -> dict[str, Column]:
     elements and equal lengths; otherwise all three distances are NULL.
     Cosine alone is NULL when either vector is all zeros.
     """
-    valid = is_clean_vector(a) & is_clean_vector(b) & (F.size(a) == F.size(b))
+    def no_gaps(v: Column) -> Column:
+        return v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
+
+    valid = no_gaps(a) & no_gaps(b) & (F.size(a) == F.size(b))
     sq = l2sq(a, b)
     na, nb = norm(a), norm(b)
     cos = F.when((na > 0) & (nb > 0), F.lit(1.0) - dot(a, b) / (na * nb))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echoqa.functions.hashing import hashed_embedding
-from echoqa.operators.similarity import pair_join
+from echoqa.operators.similarity import TIE_DECIMALS, pair_join
 
 MAX_REUSE_CHARS = 512
 REUSE_THRESHOLD = 0.1
@@ -92,8 +92,9 @@ def collect_matches(requests: DataFrame, looked_up: DataFrame) -> DataFrame:
         F.collect_list(F.struct("distance", "row_id", "question", "answer")).alias("m"))
     ordered = F.array_sort(
         F.col("m"),
-        lambda a, b: F.when(a["distance"] < b["distance"], -1)
-        .when(a["distance"] > b["distance"], 1)
+        lambda a, b: F.when(F.round(a["distance"], TIE_DECIMALS)
+                            < F.round(b["distance"], TIE_DECIMALS), -1)
+        .when(F.round(a["distance"], TIE_DECIMALS) > F.round(b["distance"], TIE_DECIMALS), 1)
         .when(a["row_id"] > b["row_id"], -1)
         .when(a["row_id"] < b["row_id"], 1)
         .otherwise(0))
@@ -124,7 +125,8 @@ def nearest_match(matches: DataFrame) -> DataFrame:
     Aggregates with a map-side partial step, so a question with very many
     matches never gathers them in one place.
     """
-    best = F.min(F.struct(F.col("distance"), (-F.col("row_id")).alias("neg_row")))
+    best = F.min(F.struct(F.round("distance", TIE_DECIMALS).alias("key"),
+                          (-F.col("row_id")).alias("neg_row"), F.col("distance")))
     return (matches.groupBy("seq")
             .agg(F.count("*").cast("int").alias("n_matches"), best.alias("b"))
             .select("seq", "n_matches", (-F.col("b.neg_row")).alias("row_id"),

@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 
 SLACK = 1e-6
 SUB_BATCH = 1024
+# Scores equal to this many decimals count as ties, so that sums taken in a
+# different order never decide a tie between mathematically equal scores.
+TIE_DECIMALS = 9
 
 
 def _block_count(n: int, block_rows: int) -> int:
@@ -193,10 +196,11 @@ def pair_join(
         frame = pd.DataFrame(out, columns=out_names)
         if mode == "topk" and len(frame):
             asc = metric == "l2sq"
-            by = [left_id, score_name] + [c for c, _ in right_order]
+            frame["_key"] = frame[score_name].round(TIE_DECIMALS)
+            by = [left_id, "_key"] + [c for c, _ in right_order]
             ascending = [True, asc] + [a for _, a in right_order]
             frame = frame.sort_values(by, ascending=ascending, kind="mergesort")
-            frame = frame[frame.groupby(left_id, sort=False).cumcount() < k]
+            frame = frame[frame.groupby(left_id, sort=False).cumcount() < k].drop(columns="_key")
         return frame
 
     scored = (
@@ -206,7 +210,8 @@ def pair_join(
     )
     if mode != "topk":
         return scored
-    primary = F.col(score_name).desc() if metric == "dot" else F.col(score_name).asc()
+    tie_key = F.round(F.col(score_name), TIE_DECIMALS)
+    primary = tie_key.desc() if metric == "dot" else tie_key.asc()
     order = [primary] + [F.col(c).asc() if a else F.col(c).desc() for c, a in right_order]
     w = Window.partitionBy(*keys, left_id).orderBy(*order)
     return (scored.withColumn("rank", F.row_number().over(w))

@@ -1,7 +1,62 @@
-"""DuckDB SQL that states what some queries return, used to test them.
+"""DuckDB SQL that states what queries return, keyed by query name.
 
-Each entry maps a query name to one SELECT over views named after the
-tables (questions, answer_history, ...).
+Each statement is one SELECT over views named after the tables
+(``questions``, ``answer_history``, ``doc_pages``, ...). The tests run the
+Spark job and the statement over the same files and compare the rows.
 """
 
-ORACLES: dict[str, str] = {}
+from echoqa.functions.hashing_sql import EMBED_TEXT_HASHED_SQL
+from echoqa.functions.text_sql import CHUNK_DOCUMENTS_SQL, HTML_TO_TEXT_SQL
+from echoqa.operators.retrieval_sql import (ANSWER_QUESTIONS_SQL, BENCHMARK_RETRIEVAL_SQL,
+                                            CONTEXT_ASSEMBLE_SQL, PROMPT_RENDER_SQL,
+                                            RETRIEVE_TOPK_SQL)
+from echoqa.operators.reuse_sql import (ANSWER_LOOKUP_SQL, CACHE_ROUTE_SQL, COLLECT_MATCHES_SQL,
+                                        HISTORY_LATEST_SQL, REQUEST_FLAGS_SQL, REUSE_LOOKUP_SQL,
+                                        SIMILARITY_JOIN_SQL, THRESHOLD_SWEEP_SQL,
+                                        TOPK_SIMILAR_HISTORY_SQL, USER_REUSE_SUMMARY_SQL)
+from echoqa.operators.vectors_sql import EMBEDDINGS_RANGE_JOIN_SQL, VECTOR_DISTANCE_SQL
+from echoqa.plans.index_sql import (CHANGED_PAGES_SQL, CHUNK_INDEX_STATS_SQL, INDEX_BUILD_SQL,
+                                    MANIFEST_COVERAGE_SQL, PAGE_SCAN_SQL)
+from echoqa.plans.reports_sql import POPULAR_QUESTIONS_TOPK_SQL, QUESTION_VOLUME_DAILY_SQL
+from echoqa.sources.ingest_sql import (INGEST_PAGES_SQL, INGEST_QUESTION_VECTORS_SQL,
+                                       INGEST_QUESTIONS_SQL, INGEST_REPLIES_SQL,
+                                       VECTOR_VALIDATE_SQL)
+
+ORACLES: dict[str, str] = {
+    "ingest_questions": INGEST_QUESTIONS_SQL,
+    "ingest_replies": INGEST_REPLIES_SQL,
+    "ingest_pages": INGEST_PAGES_SQL,
+    "ingest_question_vectors": INGEST_QUESTION_VECTORS_SQL,
+    "vector_validate": VECTOR_VALIDATE_SQL,
+    "request_flags": REQUEST_FLAGS_SQL,
+    "embed_text_hashed": EMBED_TEXT_HASHED_SQL,
+    "similarity_join": SIMILARITY_JOIN_SQL,
+    "answer_lookup": ANSWER_LOOKUP_SQL,
+    "collect_matches": COLLECT_MATCHES_SQL,
+    "cache_route": CACHE_ROUTE_SQL,
+    "reuse_lookup": REUSE_LOOKUP_SQL,
+    "history_latest": HISTORY_LATEST_SQL,
+    "topk_similar_history": TOPK_SIMILAR_HISTORY_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "user_reuse_summary": USER_REUSE_SUMMARY_SQL,
+    "html_to_text": HTML_TO_TEXT_SQL,
+    "chunk_documents": CHUNK_DOCUMENTS_SQL,
+    "page_scan": PAGE_SCAN_SQL,
+    "manifest_coverage": MANIFEST_COVERAGE_SQL,
+    "changed_pages": CHANGED_PAGES_SQL,
+    "index_build": INDEX_BUILD_SQL,
+    "index_load": INDEX_BUILD_SQL,
+    "index_load_or_build": INDEX_BUILD_SQL,
+    "chunk_index_stats": CHUNK_INDEX_STATS_SQL,
+    "retrieve_topk": RETRIEVE_TOPK_SQL,
+    "context_assemble": CONTEXT_ASSEMBLE_SQL,
+    "prompt_render": PROMPT_RENDER_SQL,
+    "answer_questions": ANSWER_QUESTIONS_SQL,
+    "benchmark_retrieval": BENCHMARK_RETRIEVAL_SQL,
+    "vector_distance": VECTOR_DISTANCE_SQL,
+    "embeddings_range_join": EMBEDDINGS_RANGE_JOIN_SQL,
+    "question_volume_daily": QUESTION_VOLUME_DAILY_SQL,
+    "popular_questions_topk": POPULAR_QUESTIONS_TOPK_SQL,
+    "stream_reuse_lookup": REUSE_LOOKUP_SQL,
+    "ingest_questions_stream": INGEST_QUESTIONS_SQL,
+}
