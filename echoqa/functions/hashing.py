@@ -8,13 +8,15 @@ as an unsigned number modulo 384, and the sign is + when the ninth hex digit
 is 0-7. The slot sums are scaled to unit length and stored as floats; a text
 whose sums are all zero gets NULL.
 
-Tokenising and hashing run inside the JVM (regex and ``md5`` expressions);
-only the scatter of codes into a 384-slot vector runs in an Arrow-batched
-pandas function, vectorised with NumPy over whole batches.
+The embedding runs like any model in an Arrow-batched pandas function: each
+worker keeps a bounded cache of token codes (vocabularies are small next to
+token counts), and the scatter into slots is one NumPy ``bincount`` per batch.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -23,29 +25,49 @@ from pyspark.sql import types as T
 
 DIM = 384
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+CACHE_LIMIT = 2_000_000
+
+_cache: dict[str, int] = {}
+_pattern = None
+
+
+def _token_pattern():
+    global _pattern
+    if _pattern is None:
+        import regex
+
+        _pattern = regex.compile(TOKEN_PATTERN)
+    return _pattern
 
 
-def token_codes(text: Column, dim: int = DIM) -> Column:
-    """Per token, ``slot`` for a + sign and ``slot + dim`` for a - sign (``ARRAY<INT>``)."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+def token_code(token: str, dim: int = DIM) -> int:
+    """``slot`` for a + sign, ``slot + dim`` for a - sign."""
+    key = token if dim == DIM else f"{dim}\x00{token}"
+    code = _cache.get(key)
+    if code is None:
+        digest = hashlib.md5(token.encode("utf-8")).hexdigest()
+        slot = int(digest[:8], 16) % dim
+        code = slot + dim if digest[8] >= "8" else slot
+        if len(_cache) >= CACHE_LIMIT:
+            _cache.clear()
+        _cache[key] = code
+    return code
 
-    def code(tok: Column) -> Column:
-        digest = F.md5(tok.cast("binary"))
-        slot = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % dim).cast("int")
-        negative = F.substring(digest, 9, 1) >= F.lit("8")
-        return F.when(negative, slot + dim).otherwise(slot)
 
-    return F.transform(tokens, code)
+def text_codes(text: str | None, dim: int = DIM) -> list[int]:
+    if text is None:
+        return []
+    return [token_code(t, dim) for t in _token_pattern().findall(text.lower())]
 
 
-def slot_sums(codes: pd.Series, dim: int = DIM) -> np.ndarray:
-    """Integer slot sums, one row per text, from the token codes of ``token_codes``."""
+def slot_sums(texts, dim: int = DIM) -> np.ndarray:
+    """Integer slot sums, one row per text."""
+    codes = [text_codes(t, dim) for t in texts]
     n = len(codes)
-    lengths = np.fromiter((0 if c is None else len(c) for c in codes), dtype=np.int64, count=n)
-    sums = np.zeros((n, dim), dtype=np.int64)
-    if lengths.sum() == 0:
-        return sums
-    flat = np.concatenate([np.asarray(c, dtype=np.int64) for c in codes if c is not None and len(c)])
+    lengths = np.fromiter((len(c) for c in codes), dtype=np.int64, count=n)
+    if n == 0 or lengths.sum() == 0:
+        return np.zeros((n, dim), dtype=np.int64)
+    flat = np.fromiter((c for row in codes for c in row), dtype=np.int64, count=int(lengths.sum()))
     rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
     counts = np.bincount(rows * (2 * dim) + flat, minlength=n * 2 * dim).reshape(n, 2 * dim)
     return counts[:, :dim] - counts[:, dim:]
@@ -64,42 +86,26 @@ def unit_vectors(sums: np.ndarray) -> list:
     return out
 
 
+def embed_texts(texts) -> list:
+    """Hashed embeddings of a sequence of texts (None for texts without tokens)."""
+    return unit_vectors(slot_sums(texts))
+
+
 @F.pandas_udf(T.ArrayType(T.FloatType()))
-def _codes_to_vector(codes: pd.Series) -> pd.Series:
-    return pd.Series(unit_vectors(slot_sums(codes)), dtype=object)
+def _embed_batch(text: pd.Series) -> pd.Series:
+    return pd.Series(embed_texts(text.tolist()), dtype=object)
+
+
+# The result is deterministic, but the optimizer must not copy the call into
+# a pushed-down filter ("embedding IS NOT NULL") and so run the model twice.
+_embed = _embed_batch.asNondeterministic()
 
 
 def hashed_embedding(text: Column) -> Column:
     """The 384-value hashed embedding of ``text`` (``ARRAY<FLOAT>``, NULL when empty)."""
-    return _codes_to_vector(token_codes(text))
+    return _embed(text)
 
 
 def register_sql_function(spark, name: str = "hashed_embedding") -> None:
     """Make the embedding callable from SQL as ``name(text)``."""
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _embed_text(text: pd.Series) -> pd.Series:
-        return pd.Series(unit_vectors(slot_sums(codes_in_python(text))), dtype=object)
-
-    spark.udf.register(name, _embed_text)
-
-
-def codes_in_python(text: pd.Series, dim: int = DIM) -> pd.Series:
-    """Token codes computed in Python, for callers outside a DataFrame plan (e.g. SQL)."""
-    import hashlib
-
-    import regex
-
-    pattern = regex.compile(TOKEN_PATTERN)
-
-    def one(s):
-        if s is None:
-            return None
-        codes = []
-        for tok in pattern.findall(s.lower()):
-            h = hashlib.md5(tok.encode("utf-8")).hexdigest()
-            slot = int(h[:8], 16) % dim
-            codes.append(slot + dim if h[8] >= "8" else slot)
-        return codes
-
-    return text.map(one)
+    spark.udf.register(name, _embed)

@@ -82,3 +82,36 @@ def vector_distances(a: Column, b: Column) -> dict[str, Column]:
         "cosine": F.when(valid, cos),
         "valid": F.coalesce(valid, F.lit(False)),
     }
+
+
+def _rowwise_l2sq(a, b):
+    import numpy as np
+    import pandas as pd
+
+    out = np.full(len(a), np.nan)
+    ok = np.array([x is not None and y is not None and len(x) == len(y) for x, y in zip(a, b)],
+                  dtype=bool)
+    if ok.any():
+        A = np.stack([np.asarray(x, dtype=np.float64) for x, k in zip(a, ok) if k])
+        B = np.stack([np.asarray(y, dtype=np.float64) for y, k in zip(b, ok) if k])
+        diff = A - B
+        out[ok] = (diff * diff).sum(axis=1)
+    return pd.Series(out)
+
+
+def l2sq_batched(a: Column, b: Column) -> Column:
+    """Squared Euclidean distance of equal-length vectors, in Arrow batches with NumPy.
+
+    The same arithmetic as :func:`l2sq` (double from the float values) for
+    the many candidate pairs of an index lookup, where per-element SQL
+    lambdas would dominate. Unequal lengths or NULL vectors give NULL.
+    """
+    from pyspark.sql import functions as F2
+    from pyspark.sql import types as T2
+
+    @F2.pandas_udf(T2.DoubleType())
+    def _l2sq(x, y):
+        s = _rowwise_l2sq(x.tolist(), y.tolist())
+        return s.where(~s.isna(), None)
+
+    return _l2sq(a, b)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from echoqa.functions.hashing import DIM, slot_sums, token_codes
+from echoqa.functions.hashing import DIM, slot_sums
 
 BANDS = 24
 BITS = 16
@@ -42,22 +42,24 @@ def hyperplanes(n_planes: int = BANDS * BITS, dim: int = DIM) -> np.ndarray:
 
 def band_buckets(sums: np.ndarray, bands: int = BANDS, bits: int = BITS) -> np.ndarray:
     """Bucket numbers (rows × bands) from integer slot sums."""
-    planes = hyperplanes(bands * bits, sums.shape[1]).astype(np.int64)
-    bitmat = (sums @ planes.T >= 0).astype(np.int64).reshape(len(sums), bands, bits)
+    # Integer sums and ±1 planes are exact in double, and double products use BLAS.
+    planes = hyperplanes(bands * bits, sums.shape[1]).astype(np.float64)
+    bitmat = (sums.astype(np.float64) @ planes.T >= 0).astype(np.int64).reshape(
+        len(sums), bands, bits)
     weights = (1 << np.arange(bits, dtype=np.int64))
     return (bitmat * weights).sum(axis=2)
 
 
 def _bucket_udf(bands: int, bits: int):
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def buckets(codes: pd.Series) -> pd.Series:
-        sums = slot_sums(codes)
+    def buckets(text: pd.Series) -> pd.Series:
+        sums = slot_sums(text.tolist())
         out = band_buckets(sums, bands, bits)
         nonzero = np.abs(sums).sum(axis=1) > 0
         return pd.Series([row.astype(np.int32) if ok else None
                           for row, ok in zip(out, nonzero)], dtype=object)
 
-    return buckets
+    return buckets.asNondeterministic()
 
 
 def history_index(history: DataFrame, id_col: str = "row_id", text_col: str = "question",
@@ -66,7 +68,7 @@ def history_index(history: DataFrame, id_col: str = "row_id", text_col: str = "q
 
     Texts whose hashed vector is NULL (no tokens, or sums all zero) get no rows.
     """
-    arr = _bucket_udf(bands, bits)(token_codes(F.col(text_col)))
+    arr = _bucket_udf(bands, bits)(F.col(text_col))
     return (history.select(id_col, arr.alias("_b"))
             .where(F.col("_b").isNotNull())
             .select(id_col, F.posexplode("_b").alias("band", "bucket"))

@@ -136,8 +136,9 @@ def nearest_match(matches: DataFrame) -> DataFrame:
 def prepare_requests(questions: DataFrame, embedder=hashed_embedding) -> DataFrame:
     """Distinct questions with flags and, for cacheable ones, an embedding."""
     flagged = request_flags(distinct_questions(questions))
+    # Long questions are never looked up; the model sees NULL for them.
     return flagged.withColumn(
-        "embedding", F.when(F.col("cacheable"), embedder(F.col("question"))))
+        "embedding", embedder(F.when(F.col("cacheable"), F.col("question"))))
 
 
 def prepare_history(history: DataFrame, embedder=hashed_embedding) -> DataFrame:
