@@ -98,6 +98,14 @@ def _topk_candidates(A, B, k, metric):
     return np.concatenate(out_i), np.concatenate(out_j), np.concatenate(out_s)
 
 
+def _pandas_dtype(dt: T.DataType):
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType)):
+        return "int64"
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return "float64"
+    return object
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,
@@ -170,9 +178,14 @@ def pair_join(
     out_schema = T.StructType(fields)
     out_names = [f.name for f in fields]
 
+    def empty() -> pd.DataFrame:
+        # Typed columns: an untyped empty column can reach Arrow in a form it rejects.
+        return pd.DataFrame({f.name: pd.Series([], dtype=_pandas_dtype(f.dataType))
+                             for f in fields})
+
     def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if len(lpdf) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({c: [] for c in out_names})
+            return empty()
         A = _stack(lpdf["_lv"])
         B = _stack(rpdf["_rv"])
         if mode == "threshold":
@@ -193,6 +206,8 @@ def pair_join(
             for c in right_cols:
                 out[c] = rpdf[c].to_numpy()[jj]
         out[score_name] = sc
+        if len(sc) == 0:
+            return empty()
         frame = pd.DataFrame(out, columns=out_names)
         if mode == "topk" and len(frame):
             asc = metric == "l2sq"
@@ -201,7 +216,7 @@ def pair_join(
             ascending = [True, asc] + [a for _, a in right_order]
             frame = frame.sort_values(by, ascending=ascending, kind="mergesort")
             frame = frame[frame.groupby(left_id, sort=False).cumcount() < k].drop(columns="_key")
-        return frame
+        return frame.reset_index(drop=True)
 
     scored = (
         lsrc.groupBy(*keys, "_lb", "_rb")
