@@ -13,8 +13,10 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.environ["PYTHONPATH"] = repo + os.pathsep + os.environ.get("PYTHONPATH", "")
+    here = os.path.dirname(os.path.abspath(__file__))
+    repo = os.path.dirname(here)
+    # Workers import the library and the helpers defined in the test modules.
+    os.environ["PYTHONPATH"] = os.pathsep.join([repo, here, os.environ.get("PYTHONPATH", "")])
     s = (SparkSession.builder.master("local[4]")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
