@@ -73,8 +73,8 @@ def similarity_join(requests: DataFrame, history: DataFrame,
     ``requests`` holds ``seq, embedding``; ``history`` holds ``row_id,
     embedding``. NULL vectors match nothing. No limit per question.
     """
-    left = requests.select("seq", "embedding").where(F.col("embedding").isNotNull())
-    right = history.select("row_id", "embedding").where(F.col("embedding").isNotNull())
+    left = requests.select("seq", "embedding")
+    right = history.select("row_id", "embedding")
     return pair_join(left, right, left_id="seq", right_cols=["row_id"],
                      mode="threshold", threshold=threshold, **kw)
 
@@ -174,8 +174,8 @@ def history_latest(history: DataFrame, questions: DataFrame) -> DataFrame:
 
 def topk_similar(requests: DataFrame, history: DataFrame, k: int = 5, **kw) -> DataFrame:
     """The k nearest stored questions per request, whatever their distance."""
-    left = requests.select("seq", "embedding").where(F.col("embedding").isNotNull())
-    right = history.select("row_id", "embedding").where(F.col("embedding").isNotNull())
+    left = requests.select("seq", "embedding")
+    right = history.select("row_id", "embedding")
     return pair_join(left, right, left_id="seq", right_cols=["row_id"], mode="topk",
                      metric="l2sq", k=k, right_order=[("row_id", False)], **kw).select(
         "seq", F.col("rank").cast("int").alias("rank"), "row_id", "distance")

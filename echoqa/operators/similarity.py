@@ -129,8 +129,10 @@ def pair_join(
 
     ``left`` holds ``left_id``, ``vector`` and ``keys``; ``right`` holds
     ``right_cols`` (ids and tie-break columns), ``vector`` and ``keys``.
-    Vectors must be non-NULL, finite and of one length. The result has
-    ``keys + [left_id] + right_cols + [score_name]``.
+    Rows with a NULL vector take no part; other vectors must be finite and
+    of one length. The result has ``keys + [left_id] + right_cols +
+    [score_name]``. Block counts come from ``n_left``/``n_right`` or from
+    counting ids, which never evaluates the (possibly costly) vectors.
 
     ``mode='threshold'``: every pair with squared Euclidean distance strictly
     below ``threshold``. With ``self_join`` (``left`` and ``right`` the same
@@ -144,9 +146,11 @@ def pair_join(
     keys = list(keys or [])
     right_order = list(right_order or [])
     if n_left is None:
-        n_left = left.count()
+        n_left = left.select(left_id).count()
     if n_right is None:
-        n_right = n_left if self_join else right.count()
+        n_right = n_left if self_join else right.select(right_cols[0]).count()
+    left = left.where(F.col(vector).isNotNull())
+    right = right.where(F.col(vector).isNotNull())
     n_l = _block_count(n_left, block_rows)
     n_r = n_l if self_join else _block_count(n_right, block_rows)
     right_id = right_cols[0]

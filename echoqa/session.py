@@ -50,14 +50,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/echoqa-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used between the rounds of iterative jobs so that a lost executor
-    recomputes one round, not the whole history of rounds.
+    Used between the steps and rounds of iterative jobs so that a lost
+    executor recomputes one step, not the whole history of rounds. Unlike
+    ``Dataset.checkpoint``, which runs its input once to count and again to
+    write, the input is computed exactly once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
