@@ -73,10 +73,11 @@ def similarity_join(requests: DataFrame, history: DataFrame,
     ``requests`` holds ``seq, embedding``; ``history`` holds ``row_id,
     embedding``. NULL vectors match nothing. No limit per question.
     """
-    left = requests.select("seq", "embedding")
-    right = history.select("row_id", "embedding")
-    return pair_join(left, right, left_id="seq", right_cols=["row_id"],
-                     mode="threshold", threshold=threshold, **kw)
+    from echoqa.operators.prefix import exact_threshold_join
+
+    return exact_threshold_join(requests.select("seq", "embedding"),
+                                history.select("row_id", "embedding"), left_id="seq",
+                                right_id="row_id", threshold=threshold, **kw)
 
 
 def answer_lookup(matches: DataFrame, history: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ def pair_join(
     block_rows: int = 2048,
     n_left: int | None = None,
     n_right: int | None = None,
+    per_key_blocks: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Score pairs of vectors in blocks and keep the survivors.
 
@@ -142,32 +143,42 @@ def pair_join(
     ``mode='topk'``: per left row the ``k`` best right rows, best first by
     ``metric`` (``'dot'``: larger is better; ``'l2sq'``: smaller is better),
     ties broken by ``right_order`` (column, ascending). Adds ``rank``.
+
+    ``per_key_blocks`` names two columns, present on both sides, holding the
+    left and right block counts of each key; sizes then follow each key's
+    own row counts instead of the totals.
     """
     keys = list(keys or [])
     right_order = list(right_order or [])
-    if n_left is None:
-        n_left = left.select(left_id).count()
-    if n_right is None:
-        n_right = n_left if self_join else right.select(right_cols[0]).count()
+    right_id = right_cols[0]
+    if per_key_blocks is None:
+        if n_left is None:
+            n_left = left.select(left_id).count()
+        if n_right is None:
+            n_right = n_left if self_join else right.select(right_id).count()
+        n_l = F.lit(_block_count(n_left, block_rows))
+        n_r = n_l if self_join else F.lit(_block_count(n_right, block_rows))
+    else:
+        n_l = F.col(per_key_blocks[0])
+        n_r = n_l if self_join else F.col(per_key_blocks[1])
     left = left.where(F.col(vector).isNotNull())
     right = right.where(F.col(vector).isNotNull())
-    n_l = _block_count(n_left, block_rows)
-    n_r = n_l if self_join else _block_count(n_right, block_rows)
-    right_id = right_cols[0]
 
-    lb = F.pmod(F.xxhash64(F.col(left_id)), F.lit(n_l)).cast("int")
-    rb = F.pmod(F.xxhash64(F.col(right_id)), F.lit(n_r)).cast("int")
+    lsrc = left.select(*keys, left_id, F.col(vector).alias("_lv"), n_l.alias("_nl"),
+                       n_r.alias("_nr"))
+    lsrc = lsrc.withColumn("_lb", F.pmod(F.xxhash64(F.col(left_id)), F.col("_nl")).cast("int"))
+    rsrc = right.select(*keys, *right_cols, F.col(vector).alias("_rv"), n_l.alias("_nl"),
+                        n_r.alias("_nr"))
+    rsrc = rsrc.withColumn("_rb", F.pmod(F.xxhash64(F.col(right_id)), F.col("_nr")).cast("int"))
     if self_join:
         # Only block pairs lb <= rb meet; each unordered pair is scored once.
-        lsrc = left.select(*keys, left_id, F.col(vector).alias("_lv")).withColumn(
-            "_lb", lb).withColumn("_rb", F.explode(F.sequence(F.col("_lb"), F.lit(n_r - 1))))
-        rsrc = right.select(*keys, *right_cols, F.col(vector).alias("_rv")).withColumn(
-            "_rb", rb).withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_rb"))))
+        lsrc = lsrc.withColumn("_rb", F.explode(F.sequence(F.col("_lb"), F.col("_nr") - 1)))
+        rsrc = rsrc.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_rb"))))
     else:
-        lsrc = left.select(*keys, left_id, F.col(vector).alias("_lv")).withColumn(
-            "_lb", lb).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_r - 1))))
-        rsrc = right.select(*keys, *right_cols, F.col(vector).alias("_rv")).withColumn(
-            "_rb", rb).withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(n_l - 1))))
+        lsrc = lsrc.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
+        rsrc = rsrc.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_nl") - 1)))
+    lsrc = lsrc.drop("_nl", "_nr")
+    rsrc = rsrc.drop("_nl", "_nr")
 
     lschema = {f.name: f.dataType for f in left.schema.fields}
     rschema = {f.name: f.dataType for f in right.schema.fields}

@@ -171,3 +171,24 @@ def test_empty_history_and_no_chunks(spark):
     assert [(r.seq, r.route) for r in routes] == [(1, "miss")]
     collected = R.collect_matches(req, R.answer_lookup(R.similarity_join(req, hist), hist)).first()
     assert collected.n_matches == 0 and collected.matches == []
+
+
+def test_prefix_filtering_equals_all_pairs(spark, sf0001):
+    from echoqa import jobs
+    from echoqa.operators.prefix import exact_threshold_join
+
+    req = R.prepare_requests(jobs._t(spark, sf0001, "questions")).where("cacheable")
+    hist = jobs._history(spark, sf0001)
+    for t in (0.1, 0.4):
+        full = exact_threshold_join(req, hist, left_id="seq", right_id="row_id", threshold=t)
+        pref = exact_threshold_join(req, hist, left_id="seq", right_id="row_id", threshold=t,
+                                    pair_work_limit=0)
+        a = {(r.seq, r.row_id): r.distance for r in full.collect()}
+        b = {(r.seq, r.row_id): r.distance for r in pref.collect()}
+        assert a == b and len(a) > 0
+    v = req.select("seq", "embedding")
+    w = v.withColumnRenamed("seq", "seq_b")
+    full = exact_threshold_join(v, w, left_id="seq", right_id="seq_b", threshold=0.1, self_join=True)
+    pref = exact_threshold_join(v, w, left_id="seq", right_id="seq_b", threshold=0.1,
+                                self_join=True, pair_work_limit=0)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, pref.collect()))
