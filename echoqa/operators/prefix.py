@@ -88,8 +88,9 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
     lp = cut_lineage(lv.select(left_id, vector, F.explode(prefix(F.col(vector))).alias("slot")),
                      "prefix-lp")
     if self_join:
-        # A separate copy, so that the two sides of the self join have their own columns.
-        rp = cut_lineage(lp.withColumnRenamed(left_id, right_id), "prefix-rp")
+        # Fresh aliases, so that the two sides of the self join have their own columns.
+        rp = cut_lineage(lp.select(F.col(left_id).alias(right_id), F.col(vector).alias(vector),
+                                   F.col("slot").alias("slot")), "prefix-rp")
     else:
         rp = cut_lineage(rv.select(right_id, vector,
                                    F.explode(prefix(F.col(vector))).alias("slot")), "prefix-rp")

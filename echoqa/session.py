@@ -51,17 +51,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+    """Materialise ``df`` reliably in the shared checkpoint folder and cut its lineage.
 
     Used between the steps and rounds of iterative jobs so that a lost
-    executor recomputes one step, not the whole history of rounds. Unlike
-    ``Dataset.checkpoint``, which runs its input once to count and again to
-    write, the input is computed exactly once.
+    executor recomputes one step, not the whole history of rounds. The input
+    is cached while the checkpoint is written, so it is computed once (a
+    bare ``checkpoint`` computes it once to count and again to write).
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist(blocking=True)
 
 
 def _fs_path(spark: SparkSession, path: str):
