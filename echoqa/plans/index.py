@@ -192,17 +192,44 @@ def manifest_coverage(manifest: DataFrame, doc_pages: DataFrame) -> DataFrame:
         F.col("last.http_status").alias("last_status"))
 
 
-def changed_pages(doc_pages: DataFrame) -> DataFrame:
-    """Usable re-crawls whose html differs from the URL's previous usable crawl."""
+def changed_pages(doc_pages: DataFrame, n_buckets: int = 64) -> DataFrame:
+    """Usable re-crawls whose html differs from the URL's previous usable crawl.
+
+    The predecessor of each fetch is found per (url, time range): a lag
+    window inside each range, and for the first fetch of a range the last
+    fetch of the URL's previous non-empty range. A URL crawled very often is
+    thus spread over ``n_buckets`` tasks instead of one, and the page bodies
+    only meet in a join on page ids.
+    """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    usable = usable_fetches(doc_pages).select("url", "page_id", "fetched_at", "html")
-    prev = usable.select(
-        "url", "page_id", "fetched_at", "html",
-        F.lag("page_id").over(w).alias("prev_page_id"),
-        F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-        F.lag("html").over(w).alias("prev_html"))
-    return (prev.where(F.col("prev_page_id").isNotNull() & (F.col("html") != F.col("prev_html")))
+    usable = usable_fetches(doc_pages).select(
+        "url", "page_id", "fetched_at", F.unix_micros("fetched_at").alias("t"))
+    span = usable.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if span["lo"] is None:
+        return doc_pages.sparkSession.createDataFrame(
+            [], "url string, page_id long, prev_page_id long, fetched_at timestamp, "
+                "prev_fetched_at timestamp, len_delta long")
+    width = max(1, -(-(int(span["hi"]) - int(span["lo"]) + 1) // n_buckets))
+    keyed = usable.withColumn("b", F.floor((F.col("t") - F.lit(int(span["lo"]))) / width))
+    order = F.struct("fetched_at", "page_id")
+    inner = keyed.withColumn("prev", F.lag(F.struct("page_id", "fetched_at")).over(
+        Window.partitionBy("url", "b").orderBy("fetched_at", "page_id")))
+    last = keyed.groupBy("url", "b").agg(F.max(order).alias("last"))
+    carry = last.select("url", "b", F.lag("last").over(
+        Window.partitionBy("url").orderBy("b")).alias("carry"))
+    pairs = (inner.join(carry, ["url", "b"])
+             .select("url", "page_id", "fetched_at",
+                     F.coalesce(F.col("prev"), F.struct(F.col("carry.page_id").alias("page_id"),
+                                                        F.col("carry.fetched_at")
+                                                        .alias("fetched_at"))).alias("p"))
+             .where(F.col("p.page_id").isNotNull())
+             .select("url", "page_id", "fetched_at", F.col("p.page_id").alias("prev_page_id"),
+                     F.col("p.fetched_at").alias("prev_fetched_at")))
+    bodies = doc_pages.select("page_id", "html")
+    prev_bodies = doc_pages.select(F.col("page_id").alias("prev_page_id"),
+                                   F.col("html").alias("prev_html"))
+    return (pairs.join(bodies, "page_id").join(prev_bodies, "prev_page_id")
+            .where(F.col("html") != F.col("prev_html"))
             .select("url", "page_id", "prev_page_id", "fetched_at", "prev_fetched_at",
                     (F.length("html") - F.length("prev_html")).cast("long").alias("len_delta")))
