@@ -86,10 +86,3 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_path(spark, path)
     out = fs.create(jpath, True)
     out.close()
-
-
-def delete_marker(spark: SparkSession, path: str) -> None:
-    """Remove a marker file this library wrote; absent markers are fine."""
-    fs, jpath = _fs_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, False)

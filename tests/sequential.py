@@ -1,4 +1,4 @@
-"""Plain one-question-at-a-time reference implementations used by the tests."""
+"""Plain one-question-at-a-time implementations that the tests compare the jobs with."""
 
 import numpy as np
 
