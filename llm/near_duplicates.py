@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ),
         "clusters",
     )
-    members = docs.select("text", "row_key").join(clusters, "row_key").select("rep", "cluster", "text")
+    # Clusters grow with the documents, so they are never broadcast.
+    members = docs.select("text", "row_key").join(clusters.hint("merge"), "row_key").select("rep", "cluster", "text")
     members = members.mapInArrow(_packed_sets(shingle_words), "rep long, cluster long, hashes binary")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("mine", F.pmod(F.xxhash64("rep"), "blocks"))

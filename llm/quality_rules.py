@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.storage import table
-from llm.wordhash import mix, prefix_hash, shingles, slices, span_hash, text_bytes, words
+from llm.wordhash import mix, prefix_hash, seen_before, shingles, slices, span_hash, text_bytes, words
 
 #: Name and failing condition; a rule's bit is its place here. Only ever append.
 RULES = (
@@ -53,16 +53,6 @@ _LETTER = _CAPITAL | _is(bytes(range(97, 123))) | _is(bytes(range(0xC2, 0xF5)))
 _FIRST = ~_is(bytes(range(0x80, 0xC0)))
 
 
-def _seen_before(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values occurred earlier, and which occur more than once."""
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    again, often = np.zeros(len(hashes), dtype=bool), np.zeros(len(hashes), dtype=bool)
-    again[order[1:][same]] = True
-    often[order[1:][same]] = often[order[:-1][same]] = True
-    return again, often
-
-
 def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The measurements of the texts data[offsets[i]:offsets[i + 1]]."""
     b, n = data[offsets[0] : offsets[-1]], len(offsets) - 1
@@ -81,12 +71,12 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     line_starts, cuts = line_starts[has_word], cuts[has_word]
     line_text = np.searchsorted(offsets, line_starts, side="right") - 1
     lines = span_hash(prefix_hash(b), line_starts, cuts) + mix(line_text.astype(np.uint64))
-    again, _ = _seen_before(lines)
+    again, _ = seen_before(lines)
 
     n_words = np.diff(bounds)
     grams, gram_bounds = shingles(hashes, bounds, WINDOW)
     gram_text = np.repeat(np.arange(n), np.diff(gram_bounds))
-    _, often = _seen_before(grams + mix(gram_text.astype(np.uint64)))
+    _, often = seen_before(grams + mix(gram_text.astype(np.uint64)))
     first_word = (np.arange(len(grams)) - gram_bounds[gram_text] + bounds[gram_text])[often]
     covered = np.zeros(len(hashes) + WINDOW + 1, dtype=np.int64)
     np.add.at(covered, first_word, 1)

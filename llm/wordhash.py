@@ -122,3 +122,13 @@ def distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     keep = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
     keep[bounds[:-1][bounds[:-1] < len(hashes)]] = True
     return hashes[keep], np.r_[0, np.cumsum(keep)][bounds]
+
+
+def seen_before(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occurred earlier, and which occur more than once."""
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    again, often = np.zeros(len(hashes), dtype=bool), np.zeros(len(hashes), dtype=bool)
+    again[order[1:][same]] = True
+    often[order[1:][same]] = often[order[:-1][same]] = True
+    return again, often
