@@ -27,6 +27,8 @@ PASSAGE, STRING = 100, 32
 #: Strings in a passage, and bytes of the second digit.
 PLACES = PASSAGE - STRING + 1
 SIDE = PLACES // 2
+#: Bytes that are searched for first digits at a time; small, so that all arrays stay in the processor's cache.
+SLICE = 1 << 17
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -54,40 +56,50 @@ def first_digits(b: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = starts[left >= STRING]
     hashes[inside] = span_hash(total, inside, inside + STRING) >> np.uint64(1)
     least = _sliding_min(hashes, PLACES)
-    passages = starts[left >= PASSAGE]
-    # The first place at or after each passage's start that holds its least string.
-    reach = np.where(left >= PASSAGE, least, np.uint64(0))
-    back = ~_sliding_min(~reach[::-1], PLACES)[::-1]
-    places = np.flatnonzero((back == hashes) & (hashes != _LAST))
-    at = np.searchsorted(places, passages)
-    while True:
-        wrong = hashes[places[at]] != least[passages]
-        if not wrong.any():
-            break
-        at[wrong] += 1
-    new = np.flatnonzero(np.r_[True, at[1:] != at[:-1]][: len(at)])
-    last = np.r_[new[1:], len(at)] - 1
-    places = places[at[new]]
-    return places, passages[new], passages[last[: len(new)]], hashes[places].view(np.int64)
+    is_passage = left >= PASSAGE
+    # The least string changes where another value is least, where its place is left behind, and between texts.
+    changes = np.r_[True, (least[1:] != least[:-1]) | (hashes[:-1] == least[:-1]) | ~is_passage[:-1]][:n]
+    low = np.flatnonzero(changes & is_passage)
+    high = np.flatnonzero(is_passage & np.r_[changes[1:] | ~is_passage[1:], True][:n])
+    places, wanted = low.copy(), least[low]
+    while len(wrong := np.flatnonzero(hashes[places] != wanted)):
+        places[wrong] += 1
+    return places, low, high, wanted.view(np.int64)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(string, row_key, place) for every first digit."""
+    """(string, id, place) for every first digit."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
-        keys = batch["row_key"].to_numpy()
-        for first, last in slices(offsets):
+        ids = batch["id"].to_numpy()
+        for first, last in slices(offsets, SLICE):
             own = offsets[first : last + 1] - offsets[first]
             places, _, _, strings = first_digits(data[offsets[first] : offsets[last]], own)
             text = np.searchsorted(own, places, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(strings), pa.array(keys[first + text]), pa.array((places - own[text]).astype(np.int32))],
-                ["string", "row_key", "place"],
+                [pa.array(strings), pa.array(ids[first + text]), pa.array((places - own[text]).astype(np.int32))],
+                ["string", "id", "place"],
             )
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, place) of the strings that occur twice or more, from rows sorted by string."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([*([held] if held else []), batch]).combine_chunks()
+        strings = rows["string"].to_numpy()
+        equal = strings[1:] == strings[:-1]
+        # The last row waits for the next batch; if it is known to be shared, so is what equals it there.
+        keep = np.r_[False, equal] | np.r_[equal, False]
+        keep[-1] = False
+        held = rows.slice(len(strings) - 1).to_batches()[0]
+        if len(equal) and equal[-1]:
+            keep[-1], held = True, held
+        yield from rows.filter(pa.array(keep)).select(["id", "place"]).to_batches()
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(digits, doc_id, row_key, low, bytes): the passages of each first digit that others have, by second digit."""
+    """(digits, id, row_key, low, bytes): the passages of each first digit that others have, by second digit."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         for i in range(batch.num_rows):
@@ -108,17 +120,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digits.view(np.int64)),
-                    pa.array([batch["place"][i].as_py()] * n, pa.int64()),
+                    pa.array([batch["id"][i].as_py()] * n, pa.int64()),
                     pa.array([batch["row_key"][i].as_py()] * n, pa.int64()),
                     pa.array(lows.astype(np.int32)),
                     pa.array([raw[x : y + PASSAGE] for x, y in zip(lows.tolist(), highs.tolist())], pa.binary()),
                 ],
-                ["digits", "order", "row_key", "low", "bytes"],
+                ["digits", "id", "row_key", "low", "bytes"],
             )
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row_key, start, end) of passages that an earlier row of the same digits has, from sorted rows."""
+    """(id, row_key, start, end) of passages that an earlier row of the same digits has, from sorted rows."""
     known, last_digits, last_row = np.zeros(0, dtype=np.uint64), None, None
     for whole in batches:
         for low in range(0, whole.num_rows, 4096):
@@ -145,8 +157,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, last = at[new], at[np.r_[new[1:], True][: len(at)]]
             begin = lows[row[first]] + inner[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[row[first]]), pa.array(begin), pa.array(begin + inner[last] - inner[first] + PASSAGE)],
-                ["row_key", "start", "end"],
+                [
+                    batch["id"].take(pa.array(row[first])),
+                    pa.array(keys[row[first]]),
+                    pa.array(begin),
+                    pa.array(begin + inner[last] - inner[first] + PASSAGE),
+                ],
+                ["id", "row_key", "start", "end"],
             )
 
 
@@ -159,11 +176,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its ranges."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
-        out = []
+        out, row_keys = [], batch["row_key"].to_pylist()
         for i, ranges in enumerate(batch["ranges"]):
             raw = data[offsets[i] : offsets[i + 1]].tobytes()
             kept, end, n_removed, n_spans = [], 0, 0, 0
-            for start, stop in sorted((r["start"], r["end"]) for r in ranges.as_py() or ()):
+            for start, stop in sorted((r["start"], r["end"]) for r in ranges.as_py() or () if r["row_key"] == row_keys[i]):
                 if start > end or not n_spans:
                     n_spans += 1
                     kept.append(raw[end:start])
@@ -173,7 +190,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append((len(raw), n_removed, n_spans, kept))
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
         if out:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -185,39 +202,50 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     every row. Passages are judged on the texts as they come in. A null text is
     empty. Rows equal in both columns are one document; a null doc_id comes first.
     """
+    nobody = -(1 << 63)
     docs = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"), F.xxhash64("doc_id", "text").alias("row_key"),
+        F.coalesce("doc_id", F.lit(nobody)).alias("id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.xxhash64("doc_id", "text").alias("row_key"),
     )
     # Whole copies go at once; only the first of them takes part in the sort.
-    sizes = written(
-        docs.where(F.octet_length("text") >= PASSAGE).select(
-            "place", "row_key", F.octet_length("text").alias("end"), F.md5("text").alias("digest")
-        ),
-        "sizes",
+    sizes = docs.where(F.octet_length("text") >= PASSAGE).select(
+        "id", "row_key", F.octet_length("text").alias("end"), F.md5("text").alias("digest")
     )
-    firsts = sizes.groupBy("digest").agg(F.min("place").alias("first"))
-    copies = written(
-        sizes.join(firsts, "digest").where("place > first").select("row_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).distinct(),
-        "copies",
+    sizes = written(sizes, "sizes")
+    firsts = sizes.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = written(sizes.join(firsts, "digest").where("id > first").select("id", "row_key", "end"), "copies")
+    places = (
+        docs.mapInArrow(_strings, "string long, id long, place int")
+        .repartition("string")
+        .sortWithinPartitions("string")
+        .mapInArrow(_shared, "id long, place int")
+        .groupBy("id")
+        .agg(F.collect_set("place").alias("places"))
+        .join(copies.groupBy("id").agg(F.collect_set("row_key").alias("copies")), "id", "left")
     )
-    strings = written(docs.select("row_key", "text").mapInArrow(_strings, "string long, row_key long, place int"), "strings")
-    where = F.xxhash64("row_key", "place")
-    shared = strings.groupBy("string").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a <> b").select("string")
-    places = strings.join(shared, "string").join(copies.select("row_key"), "row_key", "left_anti")
-    places = places.groupBy("row_key").agg(F.collect_set("place").alias("places"))
-    suffixes = docs.join(places.hint("merge"), "row_key").select("place", "row_key", "text", "places").mapInArrow(
-        _suffixes, "digits long, order long, row_key long, low int, bytes binary"
+    # Both joins with the texts read one shuffle of them: same columns, same key, never broadcast.
+    suffixes = (
+        docs.join(places.hint("merge"), "id")
+        .where(~F.coalesce(F.array_contains("copies", F.col("row_key")), F.lit(False)))
+        .select("id", "row_key", "text", "places")
+        .mapInArrow(_suffixes, "digits long, id long, row_key long, low int, bytes binary")
     )
     repeats = (
         suffixes.repartition("digits")
-        .sortWithinPartitions("digits", "order", "row_key", "low")
-        .mapInArrow(_repeats, "row_key long, start long, end long")
+        .sortWithinPartitions("digits", "id", "row_key", "low")
+        .mapInArrow(_repeats, "id long, row_key long, start long, end long")
+    )
+    ranges = (
+        repeats.union(copies.select("id", "row_key", F.lit(0).cast("long"), F.col("end").cast("long")))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("row_key", "start", "end")).alias("ranges"))
     )
-    ranges = repeats.union(copies).groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(ranges.hint("merge"), "row_key", "left").select("doc_id", "text", "ranges").mapInArrow(
-        _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+    return (
+        docs.join(ranges.hint("merge"), "id", "left")
+        .select("id", "row_key", "text", "ranges")
+        .mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select(F.nullif("id", F.lit(nobody)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
     )
 
 
