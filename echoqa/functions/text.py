@@ -35,9 +35,16 @@ def _decode_numeric_entities(text: Column) -> Column:
     refs = F.regexp_extract_all(text, F.lit("&#([0-9]+|[xX][0-9a-fA-F]+);"), 1)
 
     def to_char(ref: Column) -> Column:
-        hexdigits = F.when(F.lower(F.substring(ref, 1, 1)) == "x", F.substring(ref, 2, 16)) \
-            .otherwise(F.conv(ref, 10, 16))
-        return F.decode(F.unhex(F.lpad(hexdigits, 8, "0")), "UTF-32")
+        is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
+        digits = F.ltrim(F.when(is_hex, F.substring(ref, 2, 1 << 30)).otherwise(ref), F.lit("0"))
+        number = F.concat(F.lit("0"), F.substring(digits, 1, 7))
+        code = F.when(is_hex, F.conv(number, 16, 10)).otherwise(number).cast("long")
+        # Numbers that name no character stay as they are.
+        is_character = ((F.length(digits) <= 7) & code.between(1, 0x10FFFF)
+                        & ~code.between(0xD800, 0xDFFF))
+        safe = F.lpad(F.hex(F.when(is_character, code).otherwise(32)), 8, "0")
+        return F.when(is_character, F.decode(F.unhex(safe), "UTF-32")).otherwise(
+            F.concat(F.lit("&#"), ref, F.lit(";")))
 
     chars = F.concat(F.transform(refs, to_char), F.array(F.lit("")))
     return F.when(F.size(refs) == 0, text).otherwise(
@@ -55,7 +62,7 @@ def html_to_text(html: Column) -> Column:
     t = _decode_numeric_entities(t)
     t = F.replace(t, F.lit("&amp;"), F.lit("&"))
     t = F.regexp_replace(t, r"[ \t]+", " ")
-    t = F.regexp_replace(t, r"(^|\n) +| +(\n|$)", "$1$2")
+    t = F.regexp_replace(t, r"(?md)^ +| +$", "")
     t = F.regexp_replace(t, r"\n{2,}", "\n")
     return F.regexp_replace(t, r"^[ \n]+|[ \n]+$", "")
 

@@ -1,12 +1,14 @@
-"""Exact threshold joins of sparse unit vectors by prefix filtering.
-
-For unit vectors, squared distance below t means dot product above
-tau = 1 - t/2. Put the slots in one global order (rarest first) and give
-each vector the shortest prefix of its non-zero slots whose remaining
-suffix has norm below tau. If x . y >= tau, the two prefixes share a slot
-(Bayardo, Ma and Srikant, WWW 2007; the L2 bound of Anastasiu and Karypis,
-ICDE 2014): otherwise every shared slot lies in the suffix of one of them,
-and by Cauchy-Schwarz that suffix contributes less than tau. So each vector
+"""Exact threshold joins of sparse vectors by prefix filtering.
+
+If x and y have squared distance below t, then x . y / |y| is above
+tau(x) = sqrt(|x|^2 - t), whatever the length of y. Put the slots in one
+global order (rarest first) and give each vector the shortest prefix of its
+non-zero slots whose remaining suffix has norm below its tau. Then the two
+prefixes share a slot (Bayardo, Ma and Srikant, WWW 2007; the L2 bound of
+Anastasiu and Karypis, ICDE 2014): otherwise every shared slot lies in the
+suffix of one of them, and by Cauchy-Schwarz that suffix contributes too
+little. Vectors with |x|^2 <= t can be near without a common slot; they share
+one more group of their own. So each vector
 is sent only to the groups of its prefix slots, and the blocked kernel runs
 per slot; a pair sharing several prefix slots is kept once. Block counts are
 set per slot, so a frequent slot is split into many blocks while rare slots
@@ -38,7 +40,11 @@ def _nonzero_slots_udf():
     return nonzero
 
 
-def _prefix_udf(rank_of_slot: np.ndarray, tau: float):
+#: Group of the vectors short enough to be near any other short one.
+SHORT = -1
+
+
+def _prefix_udf(rank_of_slot: np.ndarray, threshold: float):
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def prefix(vectors: pd.Series) -> pd.Series:
         out = []
@@ -52,9 +58,11 @@ def _prefix_udf(rank_of_slot: np.ndarray, tau: float):
             sq = x[order] ** 2
             # suffix_norm[i] = norm of the entries after position i
             suffix = np.sqrt(np.maximum(np.cumsum(sq[::-1])[::-1] - sq, 0.0))
-            cut = np.flatnonzero(suffix < tau)
+            rest = sq.sum() - threshold - SLACK
+            cut = np.flatnonzero(suffix < np.sqrt(rest)) if rest > 0 else []
             end = cut[0] + 1 if len(cut) else len(order)
-            out.append(order[:end].astype(np.int32))
+            own = order[:end].astype(np.int32)
+            out.append(own if rest > 0 else np.append(own, np.int32(SHORT)))
         return pd.Series(out, dtype=object)
 
     return prefix.asNondeterministic()
@@ -65,7 +73,7 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
                           self_join: bool = False, block_rows: int = 2048) -> DataFrame:
     """Every (left_id, right_id, distance) with squared distance strictly below ``threshold``.
 
-    Vectors must have unit length (up to float rounding). With
+    Vectors may have any length. With
     ``self_join`` (``left`` and ``right`` the same rows under two id names),
     each unordered pair appears once with ``left_id < right_id``.
     """
@@ -82,8 +90,7 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
         counts[row["slot"]] = row["count"]
     rank_of_slot = np.empty(len(counts), dtype=np.int64)
     rank_of_slot[np.lexsort((np.arange(len(counts)), counts))] = np.arange(len(counts))
-    tau = max(0.0, 1.0 - threshold / 2.0 - SLACK)
-    prefix = _prefix_udf(rank_of_slot, tau)
+    prefix = _prefix_udf(rank_of_slot, threshold)
 
     lp = cut_lineage(lv.select(left_id, vector, F.explode(prefix(F.col(vector))).alias("slot")),
                      "prefix-lp")
@@ -110,31 +117,3 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
         mode="threshold", threshold=threshold, self_join=self_join,
         block_rows=block_rows, per_key_blocks=("nl", "nr"))
     return pairs.select(left_id, right_id, "distance").dropDuplicates([left_id, right_id])
-
-
-PAIR_WORK_LIMIT = 1_000_000_000  # pair scorings above which prefix filtering pays off
-
-
-def exact_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, right_id: str,
-                         threshold: float, vector: str = "embedding", self_join: bool = False,
-                         block_rows: int = 2048, n_left: int | None = None,
-                         n_right: int | None = None,
-                         pair_work_limit: int = PAIR_WORK_LIMIT) -> DataFrame:
-    """Exact threshold join choosing its plan by size.
-
-    Below ``pair_work_limit`` candidate pairs, every block pair is scored
-    (fewest jobs); above it, prefix filtering limits scoring to vectors that
-    share a prefix slot. Both give the same rows.
-    """
-    if n_left is None:
-        n_left = left.select(left_id).count()
-    if n_right is None:
-        n_right = n_left if self_join else right.select(right_id).count()
-    if n_left * n_right <= pair_work_limit:
-        return pair_join(left.select(left_id, vector), right.select(right_id, vector),
-                         left_id=left_id, right_cols=[right_id], vector=vector,
-                         mode="threshold", threshold=threshold, self_join=self_join,
-                         block_rows=block_rows, n_left=n_left, n_right=n_right)
-    return prefix_threshold_join(left, right, left_id=left_id, right_id=right_id,
-                                 threshold=threshold, vector=vector, self_join=self_join,
-                                 block_rows=block_rows)

@@ -73,9 +73,9 @@ def similarity_join(requests: DataFrame, history: DataFrame,
     ``requests`` holds ``seq, embedding``; ``history`` holds ``row_id,
     embedding``. NULL vectors match nothing. No limit per question.
     """
-    from echoqa.operators.prefix import exact_threshold_join
+    from echoqa.operators.prefix import prefix_threshold_join
 
-    return exact_threshold_join(requests.select("seq", "embedding"),
+    return prefix_threshold_join(requests.select("seq", "embedding"),
                                 history.select("row_id", "embedding"), left_id="seq",
                                 right_id="row_id", threshold=threshold, **kw)
 

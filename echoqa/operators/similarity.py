@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 SLACK = 1e-6
 SUB_BATCH = 1024
+RESCORED = 16_384  # pairs rescored at a time
 # Scores equal to this many decimals count as ties, so that sums taken in a
 # different order never decide a tie between mathematically equal scores.
 TIE_DECIMALS = 9
@@ -45,14 +46,24 @@ def _stack(vectors: pd.Series) -> np.ndarray:
 
 
 def _exact(A: np.ndarray, B: np.ndarray, ii: np.ndarray, jj: np.ndarray, metric: str) -> np.ndarray:
-    if metric == "l2sq":
-        diff = A[ii] - B[jj]
-        return (diff * diff).sum(axis=1)
-    return (A[ii] * B[jj]).sum(axis=1)
+    """Scores of the pairs, a slice at a time: many tied or equal rows give very many pairs."""
+    out = np.empty(len(ii))
+    for start in range(0, len(ii), RESCORED):
+        a, b = A[ii[start:start + RESCORED]], B[jj[start:start + RESCORED]]
+        if metric == "l2sq":
+            a -= b
+            out[start:start + RESCORED] = (a * a).sum(axis=1)
+        else:
+            out[start:start + RESCORED] = (a * b).sum(axis=1)
+    return out
 
 
-def _threshold_pairs(A, B, threshold, same_block, self_pairs):
-    """(i, j, exact distance) of pairs strictly under ``threshold``."""
+def _threshold_pairs(A, B, threshold, own_ids=None, other_ids=None):
+    """(i, j, exact distance) of pairs strictly under ``threshold``.
+
+    With ids, only pairs whose first id is the smaller one: a block that meets
+    itself may hold its rows in another order on each side.
+    """
     an = (A * A).sum(axis=1)
     bn = (B * B).sum(axis=1)
     out_i, out_j, out_d = [], [], []
@@ -61,8 +72,8 @@ def _threshold_pairs(A, B, threshold, same_block, self_pairs):
         d2 = an[start:stop, None] + bn[None, :] - 2.0 * (A[start:stop] @ B.T)
         ii, jj = np.nonzero(d2 < threshold + SLACK)
         ii = ii + start
-        if self_pairs and same_block:
-            keep = ii < jj
+        if own_ids is not None:
+            keep = own_ids[ii] < other_ids[jj]
             ii, jj = ii[keep], jj[keep]
         if len(ii) == 0:
             continue
@@ -205,7 +216,9 @@ def pair_join(
         B = _stack(rpdf["_rv"])
         if mode == "threshold":
             same = bool(lpdf["_lb"].iloc[0] == lpdf["_rb"].iloc[0])
-            ii, jj, sc = _threshold_pairs(A, B, threshold, same, self_join)
+            ids = ((lpdf[left_id].to_numpy(), rpdf[right_id].to_numpy()) if self_join and same
+                   else (None, None))
+            ii, jj, sc = _threshold_pairs(A, B, threshold, *ids)
         else:
             ii, jj, sc = _topk_candidates(A, B, k, metric)
         out = {c: lpdf[c].to_numpy()[ii] for c in keys}

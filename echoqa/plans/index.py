@@ -144,13 +144,16 @@ def refresh_rows(saved: DataFrame, old_pages: DataFrame, new_pages: DataFrame,
 
     A URL whose current html is unchanged keeps its chunks and vectors (with
     the new page id); new and changed URLs are chunked and embedded again;
-    URLs no longer listed or without a usable fetch drop out.
+    URLs no longer listed or without a usable fetch drop out. A URL that the
+    saved index doesn't hold counts as new, even if its html is old.
     """
     urls = listed_urls(manifest, index_id)
     new_cur = urls.join(new_pages, "url").select("index_id", "url", "page_id", "html")
     old_html = old_pages.select("url", F.col("html").alias("old_html"))
-    flagged = new_cur.join(old_html, "url", "left").withColumn(
-        "same", F.coalesce(F.col("html") == F.col("old_html"), F.lit(False)))
+    held = (saved.where(F.col("index_id") == index_id).select("url").distinct()
+            .withColumn("held", F.lit(True)))
+    flagged = (new_cur.join(old_html, "url", "left").join(held, "url", "left").withColumn(
+        "same", F.coalesce((F.col("html") == F.col("old_html")) & F.col("held"), F.lit(False))))
     kept_urls = flagged.where("same").select("url", F.col("page_id").alias("new_doc_id"))
     kept = (saved.where(F.col("index_id") == index_id).join(kept_urls, "url")
             .withColumn("doc_id", F.col("new_doc_id")).select(*INDEX_COLUMNS))

@@ -81,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, on any Hadoop-compatible file system."""
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing an earlier one."""
     fs, jpath = _fs_path(spark, path)

@@ -173,22 +173,40 @@ def test_empty_history_and_no_chunks(spark):
     assert collected.n_matches == 0 and collected.matches == []
 
 
-def test_prefix_filtering_equals_all_pairs(spark, sf0001):
-    from echoqa import jobs
-    from echoqa.operators.prefix import exact_threshold_join
-
-    req = R.prepare_requests(jobs._t(spark, sf0001, "questions")).where("cacheable")
-    hist = jobs._history(spark, sf0001)
-    for t in (0.1, 0.4):
-        full = exact_threshold_join(req, hist, left_id="seq", right_id="row_id", threshold=t)
-        pref = exact_threshold_join(req, hist, left_id="seq", right_id="row_id", threshold=t,
-                                    pair_work_limit=0)
-        a = {(r.seq, r.row_id): r.distance for r in full.collect()}
-        b = {(r.seq, r.row_id): r.distance for r in pref.collect()}
-        assert a == b and len(a) > 0
-    v = req.select("seq", "embedding")
-    w = v.withColumnRenamed("seq", "seq_b")
-    full = exact_threshold_join(v, w, left_id="seq", right_id="seq_b", threshold=0.1, self_join=True)
-    pref = exact_threshold_join(v, w, left_id="seq", right_id="seq_b", threshold=0.1,
-                                self_join=True, pair_work_limit=0)
-    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, pref.collect()))
+def test_prefix_filtering_equals_all_pairs(spark):
+    import numpy as np
+
+    from echoqa.operators.prefix import prefix_threshold_join
+    from echoqa.operators.similarity import pair_join
+
+    rng = np.random.default_rng(1)
+    # Made-up sparse vectors of many lengths, also very short and zero ones.
+    vectors = rng.normal(size=(120, 12)) * (rng.random((120, 12)) < 0.3) * rng.choice([0.0, 0.1, 0.6, 1.0], size=(120, 1))
+    vectors = np.vstack([vectors, vectors[:60] + rng.normal(size=(60, 12)) * 0.05])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    a = spark.createDataFrame(rows, "a long, embedding array<double>").repartition(3)
+    b = spark.createDataFrame(rows[::-1], "b long, embedding array<double>").repartition(5, "b")
+    apart = ((vectors[:, None] - vectors[None]) ** 2).sum(axis=2)
+    for t in (0.05, 0.4):
+        near = {(i, j) for i, j in zip(*np.nonzero(apart < t))}
+        pairs = prefix_threshold_join(a, b, left_id="a", right_id="b", threshold=t)
+        assert sorted((r.a, r.b) for r in pairs.collect()) == sorted(near)
+        once = sorted(p for p in near if p[0] < p[1])
+        own = prefix_threshold_join(a, a.withColumnRenamed("a", "b"), left_id="a", right_id="b", threshold=t, self_join=True)
+        assert sorted((r.a, r.b) for r in own.collect()) == once
+        # The two sides of a self join may arrive in different order.
+        own = pair_join(a, b, left_id="a", right_cols=["b"], threshold=t, self_join=True)
+        assert sorted((r.a, r.b) for r in own.collect()) == once
+
+
+def test_page_text_lines_and_odd_numbers(spark):
+    from echoqa.functions.text import html_to_text
+
+    pages = {
+        "<p>a </p> b": "a\nb",
+        "<p> a <br> <br> b </p>  c ": "a\nb\nc",
+        "x&#1114112;y&#99999999999999999999999;z&#xD800;": "x&#1114112;y&#99999999999999999999999;z&#xD800;",
+        "&#65;&#x1F600;&#0000000000066;": "A\U0001f600B",
+    }
+    df = spark.createDataFrame([(k,) for k in pages], "html string")
+    assert {r.html: r.text for r in df.select("html", html_to_text(F.col("html")).alias("text")).collect()} == pages
