@@ -12,6 +12,8 @@ all to the same length, so that the nearest one by distance is the one wanted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ COLLISIONS, WIDEN = 0.6, 1.15
 #: Share of a block that is compared exactly.
 VERIFIED = 0.3
 BLOCK = 8192
+#: Queries whose windows widen together.
+TOGETHER = 64
 
 
 class SortedLines:
@@ -36,23 +40,33 @@ class SortedLines:
         self._order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, self._order, axis=1)
 
-    def near(self, query: np.ndarray, at_least: int) -> np.ndarray:
-        """Places of the first ``at_least`` vectors or more that collide with the query often enough."""
+    def near(self, queries: np.ndarray, at_least: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(query, places) with the first ``at_least`` vectors or more that collide with it often enough."""
         n = self._order.shape[1]
         if at_least >= n:
-            return np.arange(n)
-        centres = query @ self._lines
-        low = high = np.array([np.searchsorted(s, c) for s, c in zip(self._sorted, centres)])
-        count, width = np.zeros(n, dtype=np.int64), 0.5
-        while True:
-            new_low = np.array([np.searchsorted(s, c - width) for s, c in zip(self._sorted, centres)])
-            new_high = np.array([np.searchsorted(s, c + width, side="right") for s, c in zip(self._sorted, centres)])
-            parts = [o[a:b] for o, a, b in zip(self._order, new_low, low)] + [o[a:b] for o, a, b in zip(self._order, high, new_high)]
-            count += np.bincount(np.concatenate(parts), minlength=n)
-            low, high, width = new_low, new_high, width * WIDEN
-            found = np.flatnonzero(count >= COLLISIONS * LINES)
-            if len(found) >= at_least:
-                return found
+            yield from ((i, np.arange(n)) for i in range(len(queries)))
+            return
+        for first in range(0, len(queries), TOGETHER):
+            centres = (queries[first : first + TOGETHER] @ self._lines).T
+            counts = np.zeros((centres.shape[1], n), dtype=np.int64)
+            low = high = self._places(centres)
+            width, left = 0.8, np.arange(centres.shape[1])
+            while len(left):
+                new_low, new_high = self._places(centres - width), self._places(centres + width)
+                going = []
+                for i in left.tolist():
+                    ends = zip(self._order, new_low[:, i].tolist(), low[:, i].tolist(), high[:, i].tolist(), new_high[:, i].tolist())
+                    parts = [part for o, a, b, c, d in ends for part in (o[a:b], o[c:d])]
+                    counts[i] += np.bincount(np.concatenate(parts), minlength=n)
+                    found = np.flatnonzero(counts[i] >= COLLISIONS * LINES)
+                    if len(found) >= at_least:
+                        yield first + i, found
+                    else:
+                        going.append(i)
+                low, high, width, left = new_low, new_high, width * WIDEN, np.array(going, dtype=np.int64)
+
+    def _places(self, values: np.ndarray) -> np.ndarray:
+        return np.stack([np.searchsorted(s, v) for s, v in zip(self._sorted, values)])
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -69,8 +83,10 @@ def _searched(k: int, longest: float):
             rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
             lines = SortedLines(np.c_[scaled, rest])
             at_least = max(k + 1, int(VERIFIED * len(ids)))
-            for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"])):
-                near = lines.near(np.r_[query / np.linalg.norm(query), 0], at_least)
+            query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+            unit = asked / np.linalg.norm(asked, axis=1, keepdims=True)
+            for i, near in lines.near(np.c_[unit, np.zeros(len(unit))], at_least):
+                query_id, query = query_ids[i], asked[i]
                 near = near[ids[near] != query_id]
                 scores = (vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
