@@ -10,9 +10,8 @@ suffix of one of them, and by Cauchy-Schwarz that suffix contributes too
 little. Vectors with |x|^2 <= t can be near without a common slot; they share
 one more group of their own. So each vector
 is sent only to the groups of its prefix slots, and the blocked kernel runs
-per slot; a pair sharing several prefix slots is kept once. Block counts are
-set per slot, so a frequent slot is split into many blocks while rare slots
-cost one small group. Results equal the full pairwise join.
+per group; a pair that meets in several groups is kept once. A frequent slot
+is a group split into many blocks, while rare slots share one. Results equal the full pairwise join.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +43,9 @@ def _nonzero_slots_udf():
 SHORT = -1
 
 
-def _prefix_udf(rank_of_slot: np.ndarray, threshold: float):
+def _prefix_udf(used: np.ndarray, threshold: float):
+    """The prefix slots of a vector; ``used`` counts the right-side vectors that use each slot."""
+
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def prefix(vectors: pd.Series) -> pd.Series:
         out = []
@@ -54,7 +55,9 @@ def _prefix_udf(rank_of_slot: np.ndarray, threshold: float):
                 continue
             x = np.asarray(v, dtype=np.float64)
             nz = np.flatnonzero(x)
-            order = nz[np.argsort(rank_of_slot[nz], kind="stable")]
+            # Slots past the end of ``used`` occur on the left side only.
+            known = np.where(nz < len(used), used[np.minimum(nz, len(used) - 1)], 0) if len(used) else nz
+            order = nz[np.argsort(known, kind="stable")]
             sq = x[order] ** 2
             # suffix_norm[i] = norm of the entries after position i
             suffix = np.sqrt(np.maximum(np.cumsum(sq[::-1])[::-1] - sq, 0.0))
@@ -68,52 +71,77 @@ def _prefix_udf(rank_of_slot: np.ndarray, threshold: float):
     return prefix.asNondeterministic()
 
 
+def _grouped_slots(counts: dict[int, tuple[int, int]], block_rows: int) -> list[tuple[list[int], int, int]]:
+    """(slots, left blocks, right blocks) of each group of slots that is scored together.
+
+    Rare slots share a group as long as neither side exceeds one block; a slot
+    with more rows has a group of its own, split into blocks.
+    """
+    groups, own, sizes = [], [], (0, 0)
+    for slot, (n_left, n_right) in sorted(counts.items(), key=lambda item: (max(item[1]), item[0])):
+        if own and max(sizes[0] + n_left, sizes[1] + n_right) > block_rows:
+            groups.append((own, sizes))
+            own, sizes = [], (0, 0)
+        own, sizes = [*own, slot], (sizes[0] + n_left, sizes[1] + n_right)
+    if own:
+        groups.append((own, sizes))
+    return [(slots, math.ceil(n_left / block_rows), math.ceil(n_right / block_rows))
+            for slots, (n_left, n_right) in groups]
+
+
+def _int_array(values: list[int | None]) -> Column:
+    """The values as one constant; written as text, since a call for each would take longer than the join."""
+    return F.expr("array(" + ", ".join("int(null)" if v is None else str(v) for v in values) + ")")
+
+
 def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, right_id: str,
                           threshold: float, vector: str = "embedding",
                           self_join: bool = False, block_rows: int = 2048) -> DataFrame:
     """Every (left_id, right_id, distance) with squared distance strictly below ``threshold``.
 
-    Vectors may have any length. With
-    ``self_join`` (``left`` and ``right`` the same rows under two id names),
-    each unordered pair appears once with ``left_id < right_id``.
+    Vectors may have any length. Rows with equal vectors are best collapsed
+    beforehand. With ``self_join`` (``left`` and ``right`` the same rows under
+    two id names), each unordered pair appears once with ``left_id < right_id``.
     """
     spark = left.sparkSession
-    lv = cut_lineage(left.select(left_id, vector).where(F.col(vector).isNotNull()), "prefix-l")
-    rv = lv if self_join else cut_lineage(
-        right.select(right_id, vector).where(F.col(vector).isNotNull()), "prefix-r")
+    lv = left.select(left_id, vector).where(F.col(vector).isNotNull())
+    rv = lv if self_join else right.select(right_id, vector).where(F.col(vector).isNotNull())
     # Global slot order: rarest first, by how many right-side vectors use the slot.
     freq = (rv.select(F.explode(_nonzero_slots_udf()(F.col(vector))).alias("slot"))
             .groupBy("slot").count().collect())
-    dim = lv.select(F.max(F.size(vector))).first()[0] or 0
-    counts = np.zeros(max(dim, 1), dtype=np.int64)
+    used = np.zeros(max((row["slot"] + 1 for row in freq), default=0), dtype=np.int64)
     for row in freq:
-        counts[row["slot"]] = row["count"]
-    rank_of_slot = np.empty(len(counts), dtype=np.int64)
-    rank_of_slot[np.lexsort((np.arange(len(counts)), counts))] = np.arange(len(counts))
-    prefix = _prefix_udf(rank_of_slot, threshold)
-
-    lp = cut_lineage(lv.select(left_id, vector, F.explode(prefix(F.col(vector))).alias("slot")),
-                     "prefix-lp")
-    if self_join:
-        # Fresh aliases, so that the two sides of the self join have their own columns.
-        rp = cut_lineage(lp.select(F.col(left_id).alias(right_id), F.col(vector).alias(vector),
-                                   F.col("slot").alias("slot")), "prefix-rp")
-    else:
-        rp = cut_lineage(rv.select(right_id, vector,
-                                   F.explode(prefix(F.col(vector))).alias("slot")), "prefix-rp")
-    lcount = {r["slot"]: r["count"] for r in lp.groupBy("slot").count().collect()}
-    rcount = lcount if self_join else {r["slot"]: r["count"]
-                                       for r in rp.groupBy("slot").count().collect()}
-    plan = [(int(s), max(1, math.ceil(lcount.get(s, 0) / block_rows)),
-             max(1, math.ceil(rcount.get(s, 0) / block_rows)))
-            for s in set(lcount) & set(rcount)]
-    if not plan:
+        used[row["slot"]] = row["count"]
+    prefix = _prefix_udf(used, threshold)
+    lp = cut_lineage(lv.select(left_id, vector, prefix(F.col(vector)).alias("slots")), "prefix-l")
+    rp = lp if self_join else cut_lineage(
+        rv.select(right_id, vector, prefix(F.col(vector)).alias("slots")), "prefix-r")
+
+    # At most one row per slot and side, whatever the number of vectors.
+    sides = lp.select(F.lit(0).alias("side"), "slots").unionByName(rp.select(F.lit(1).alias("side"), "slots"))
+    counts: dict[int, list[int]] = {}
+    for row in sides.select("side", F.explode("slots").alias("slot")).groupBy("side", "slot").count().collect():
+        counts.setdefault(row["slot"], [0, 0])[row["side"]] = row["count"]
+    groups = _grouped_slots({slot: (n[0], n[1]) for slot, n in counts.items() if min(n)}, block_rows)
+    if not groups:
         return spark.createDataFrame([], f"{left_id} long, {right_id} long, distance double")
-    blocks = spark.createDataFrame(plan, "slot int, nl int, nr int")
-    # One row per shared slot (at most the vector length): a fixed-size table, broadcast.
+    group_of_slot = [None] * (max(counts) + 2)
+    for group, (slots, _, _) in enumerate(groups):
+        for slot in slots:
+            group_of_slot[slot + 1] = group
+    table = _int_array(group_of_slot)
+    own = F.array_compact(F.array_distinct(F.transform("slots", lambda slot: F.get(table, slot + 1))))
+
+    def in_groups(rows: DataFrame, row_id: str, out_id: str) -> DataFrame:
+        # Fresh aliases, so that the two sides of a self join have their own columns.
+        rows = rows.select(F.col(row_id).alias(out_id), F.col(vector).alias(vector), F.explode(own).alias("slots"))
+        blocks = [_int_array([group[side] for group in groups]) for side in (1, 2)]
+        return rows.select(out_id, vector, "slots", F.get(blocks[0], F.col("slots")).alias("nl"),
+                           F.get(blocks[1], F.col("slots")).alias("nr"))
+
     pairs = pair_join(
-        lp.join(F.broadcast(blocks), "slot"), rp.join(F.broadcast(blocks), "slot"),
-        left_id=left_id, right_cols=[right_id], vector=vector, keys=["slot"],
+        in_groups(lp, left_id, left_id), in_groups(rp, left_id if self_join else right_id, right_id),
+        left_id=left_id, right_cols=[right_id], vector=vector, keys=["slots"],
         mode="threshold", threshold=threshold, self_join=self_join,
         block_rows=block_rows, per_key_blocks=("nl", "nr"))
     return pairs.select(left_id, right_id, "distance").dropDuplicates([left_id, right_id])

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from echoqa.functions.hashing import hashed_embedding
 from echoqa.operators.similarity import TIE_DECIMALS, pair_join
+from echoqa.session import cut_lineage
 
 MAX_REUSE_CHARS = 512
 REUSE_THRESHOLD = 0.1
@@ -66,18 +67,62 @@ def embed(df: DataFrame, text_col: str = "question", out: str = "embedding",
     return df.withColumn(out, embedder(F.col(text_col)))
 
 
+def _vector_key(vector: Column) -> Column:
+    """128 bits of hash that stand for a vector in joins."""
+    return F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
+
+
+def _by_vector(rows: DataFrame, row_id: str, group: str) -> tuple[DataFrame, DataFrame]:
+    """(row_id, group) of every row with a vector, and (group, embedding, rows) of every distinct vector.
+
+    A group is named by its largest row id.
+    """
+    rows = cut_lineage(rows.select(row_id, "embedding").where(F.col("embedding").isNotNull()))
+    vectors = cut_lineage(rows.groupBy("embedding").agg(
+        F.max(row_id).alias(group), F.count("*").alias(f"{group}_rows")))
+    members = rows.select(row_id, _vector_key(F.col("embedding")).alias("key")).join(
+        vectors.select(group, _vector_key(F.col("embedding")).alias("key")), "key")
+    return members.select(row_id, group), vectors
+
+
+def _vector_pairs(asked: DataFrame, stored: DataFrame, threshold: float, **kw) -> DataFrame:
+    """(q, s, distance) of the distinct vectors that match."""
+    from echoqa.operators.prefix import prefix_threshold_join
+
+    return prefix_threshold_join(asked.select("q", "embedding"), stored.select("s", "embedding"),
+                                 left_id="q", right_id="s", threshold=threshold, **kw)
+
+
 def similarity_join(requests: DataFrame, history: DataFrame,
                     threshold: float = REUSE_THRESHOLD, **kw) -> DataFrame:
     """Every (seq, row_id) with squared distance strictly below ``threshold``.
 
     ``requests`` holds ``seq, embedding``; ``history`` holds ``row_id,
-    embedding``. NULL vectors match nothing. No limit per question.
+    embedding``. NULL vectors match nothing. No limit per question. Distances
+    are computed once for each two distinct vectors. To learn only how many
+    matches a question has, or the nearest, use :func:`nearest_stored`.
     """
-    from echoqa.operators.prefix import prefix_threshold_join
+    seqs, asked = _by_vector(requests, "seq", "q")
+    rows, stored = _by_vector(history, "row_id", "s")
+    return (_vector_pairs(asked, stored, threshold, **kw).join(seqs, "q").join(rows, "s")
+            .select("seq", "row_id", "distance"))
+
 
-    return prefix_threshold_join(requests.select("seq", "embedding"),
-                                history.select("row_id", "embedding"), left_id="seq",
-                                right_id="row_id", threshold=threshold, **kw)
+def nearest_stored(requests: DataFrame, history: DataFrame,
+                   threshold: float = REUSE_THRESHOLD, **kw) -> DataFrame:
+    """Per matched seq: n_matches and the nearest row (row_id, distance), newest row winning ties.
+
+    The same as :func:`nearest_match` of :func:`similarity_join`, without
+    listing the pairs: rows with equal vectors are counted as one.
+    """
+    seqs, asked = _by_vector(requests, "seq", "q")
+    _, stored = _by_vector(history, "row_id", "s")
+    best = F.min(F.struct(F.round("distance", TIE_DECIMALS).alias("key"),
+                          (-F.col("s")).alias("neg_row"), F.col("distance")))
+    found = (_vector_pairs(asked, stored, threshold, **kw).join(stored.select("s", "s_rows"), "s")
+             .groupBy("q").agg(F.sum("s_rows").cast("int").alias("n_matches"), best.alias("b")))
+    return seqs.join(found, "q").select("seq", "n_matches", (-F.col("b.neg_row")).alias("row_id"),
+                                        F.col("b.distance").alias("distance"))
 
 
 def answer_lookup(matches: DataFrame, history: DataFrame) -> DataFrame:
@@ -155,9 +200,7 @@ def reuse_lookup(requests: DataFrame, history: DataFrame, matches: DataFrame | N
     :func:`prepare_history`.
     """
     cacheable = requests.where("cacheable")
-    if matches is None:
-        matches = similarity_join(cacheable, history, threshold)
-    best = nearest_match(matches)
+    best = nearest_stored(cacheable, history, threshold) if matches is None else nearest_match(matches)
     stored = history.select("row_id", F.col("question").alias("stored_question"), "answer")
     return (best.join(cacheable.select("seq", "question"), "seq")
             .join(stored, "row_id")
@@ -187,17 +230,17 @@ def threshold_sweep(requests: DataFrame, history: DataFrame,
     """Pair and question counts at several reuse thresholds, from one join at the largest."""
     cacheable = requests.where("cacheable")
     n_total = cacheable.count()
-    pairs = similarity_join(cacheable, history, max(thresholds))
-    per = (pairs.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
-           .where(F.col("distance") < F.col("threshold"))
-           .groupBy("threshold")
-           .agg(F.count("*").alias("n_pairs"), F.countDistinct("seq").alias("n_questions")))
-    spark = requests.sparkSession
-    th = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
-    n_q = F.coalesce("n_questions", F.lit(0)).cast("long")
-    return (th.join(per, "threshold", "left")
-            .select("threshold",
-                    F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
-                    n_q.alias("n_questions"),
-                    (n_q / F.lit(n_total) if n_total else F.lit(None).cast("double"))
-                    .alias("share")))
+    _, asked = _by_vector(cacheable, "seq", "q")
+    _, stored = _by_vector(history, "row_id", "s")
+    pairs = (_vector_pairs(asked, stored, max(thresholds)).join(asked.select("q", "q_rows"), "q")
+             .join(stored.select("s", "s_rows"), "s"))
+    near = [F.sum(F.when(F.col("distance") < t, F.col("s_rows"))).alias(f"n{i}") for i, t in enumerate(thresholds)]
+    per_vector = pairs.groupBy("q", "q_rows").agg(*near)
+    zero = F.lit(0).cast("long")
+    totals = per_vector.agg(F.array(*(
+        F.struct(F.lit(float(t)).alias("threshold"),
+                 F.coalesce(F.sum(F.col(f"n{i}") * F.col("q_rows")), zero).alias("n_pairs"),
+                 F.coalesce(F.sum(F.when(F.col(f"n{i}") > 0, F.col("q_rows"))), zero).alias("n_questions"))
+        for i, t in enumerate(thresholds))).alias("t"))
+    share = F.col("n_questions") / F.lit(n_total) if n_total else F.lit(None).cast("double")
+    return totals.select(F.inline("t")).withColumn("share", share)
