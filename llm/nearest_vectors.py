@@ -4,7 +4,8 @@ A block of vectors is projected on random lines and kept sorted on each line.
 A query opens a window around its own projection on every line. The windows
 widen together, by a constant factor each time, until enough vectors lie in the
 windows of most lines; no index is built again for a wider window. Only those
-vectors are compared exactly.
+vectors are compared exactly. A few vectors of the block tell how wide the first
+windows are.
 
 For the largest inner product, every vector gets one more component that brings
 all to the same length, so that the nearest one by distance is the one wanted.
@@ -23,50 +24,54 @@ from llm.storage import table, written
 
 LINES = 128
 #: Lines in whose window a vector must lie, as a share of all; and how much wider each window is than the last.
-COLLISIONS, WIDEN = 0.6, 1.15
+COLLISIONS, WIDEN = 0.6, 1.05
 #: Share of a block that is compared exactly.
-VERIFIED = 0.3
+VERIFIED = 0.45
 BLOCK = 8192
-#: Queries whose windows widen together.
-TOGETHER = 64
+#: One vector in so many tells how wide a query's first window is.
+SAMPLED = 32
 
 
 class SortedLines:
     """Vectors of one length, sorted by their projection on each of the random lines."""
 
     def __init__(self, vectors: np.ndarray):
+        n = len(vectors)
         self._lines = np.random.default_rng(11).standard_normal((vectors.shape[1], LINES))
-        projected = (vectors @ self._lines).T
-        self._order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, self._order, axis=1)
+        projected = np.ascontiguousarray((vectors @ self._lines).T)
+        self._sample = projected.T[::SAMPLED].copy()
+        order = np.argsort(projected, axis=1)
+        self._sorted = np.take_along_axis(projected, order, axis=1)
+        # Each vector's place on each line: it lies in a window if its place does.
+        self._places = np.empty((LINES, n), dtype=np.uint16 if n < 1 << 16 else np.uint32)
+        np.put_along_axis(self._places, order, np.arange(n, dtype=self._places.dtype)[None, :], axis=1)
+        self._shifted, self._inside = np.empty_like(self._places), np.empty((LINES, n), dtype=bool)
 
     def near(self, queries: np.ndarray, at_least: int) -> Iterator[tuple[int, np.ndarray]]:
-        """(query, places) with the first ``at_least`` vectors or more that collide with it often enough."""
-        n = self._order.shape[1]
+        """(query, places) with ``at_least`` vectors or more that collide with it often enough."""
+        n = self._places.shape[1]
         if at_least >= n:
             yield from ((i, np.arange(n)) for i in range(len(queries)))
             return
-        for first in range(0, len(queries), TOGETHER):
-            centres = (queries[first : first + TOGETHER] @ self._lines).T
-            counts = np.zeros((centres.shape[1], n), dtype=np.int64)
-            low = high = self._places(centres)
-            width, left = 0.8, np.arange(centres.shape[1])
-            while len(left):
-                new_low, new_high = self._places(centres - width), self._places(centres + width)
-                going = []
-                for i in left.tolist():
-                    ends = zip(self._order, new_low[:, i].tolist(), low[:, i].tolist(), high[:, i].tolist(), new_high[:, i].tolist())
-                    parts = [part for o, a, b, c, d in ends for part in (o[a:b], o[c:d])]
-                    counts[i] += np.bincount(np.concatenate(parts), minlength=n)
-                    found = np.flatnonzero(counts[i] >= COLLISIONS * LINES)
-                    if len(found) >= at_least:
-                        yield first + i, found
-                    else:
-                        going.append(i)
-                low, high, width, left = new_low, new_high, width * WIDEN, np.array(going, dtype=np.int64)
-
-    def _places(self, values: np.ndarray) -> np.ndarray:
-        return np.stack([np.searchsorted(s, v) for s, v in zip(self._sorted, values)])
+        needed = int(np.ceil(COLLISIONS * LINES)) - 1
+        for i, centre in enumerate(queries @ self._lines):
+            # The width at which each vector of a sample collides often enough tells where to start.
+            apart = np.partition(np.abs(self._sample - centre), needed, axis=1)[:, needed]
+            width = np.quantile(apart, at_least / n)
+            found = self._colliding(centre, width)
+            while len(found) < at_least:
+                width *= WIDEN
+                found = self._colliding(centre, width)
+            yield i, found
+
+    def _colliding(self, centre: np.ndarray, width: float) -> np.ndarray:
+        """The vectors inside the windows of most lines."""
+        ends = np.array([s.searchsorted((c - width, c + width)) for s, c in zip(self._sorted, centre)])
+        low, high = ends.astype(self._places.dtype).T[:, :, None]
+        # Unsigned places before the window wrap round to high values.
+        np.subtract(self._places, low, out=self._shifted)
+        np.less(self._shifted, high - low, out=self._inside)
+        return np.flatnonzero(self._inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= COLLISIONS * LINES)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
