@@ -28,6 +28,8 @@ COLLISIONS, WIDEN = 0.6, 1.05
 #: Share of a block that is compared exactly.
 VERIFIED = 0.45
 BLOCK = 8192
+#: Cells on each line, at most 256, so that a place fits one byte.
+CELLS = 256
 #: One vector in so many tells how wide a query's first window is.
 SAMPLED = 32
 
@@ -39,38 +41,59 @@ class SortedLines:
         n = len(vectors)
         self._lines = np.random.default_rng(11).standard_normal((vectors.shape[1], LINES))
         projected = np.ascontiguousarray((vectors @ self._lines).T)
-        self._sample = projected.T[::SAMPLED].copy()
+        self._sample = projected.T[::SAMPLED].astype(np.float32)
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        # Each vector's place on each line: it lies in a window if its place does.
-        self._places = np.empty((LINES, n), dtype=np.uint16 if n < 1 << 16 else np.uint32)
-        np.put_along_axis(self._places, order, np.arange(n, dtype=self._places.dtype)[None, :], axis=1)
-        self._shifted, self._inside = np.empty_like(self._places), np.empty((LINES, n), dtype=bool)
+        # Each vector's place on each line, in CELLS cells of as many vectors: it lies in a window if its cell does.
+        self._cells = np.empty((LINES, n), dtype=np.uint8)
+        np.put_along_axis(self._cells, order, self._cell(np.arange(n)).astype(np.uint8)[None, :], axis=1)
+        self._shifted, self._inside = np.empty_like(self._cells), np.empty((LINES, n), dtype=bool)
+
+    def _cell(self, place: np.ndarray) -> np.ndarray:
+        n = self._sorted.shape[1]
+        return np.clip(place, 0, n - 1) * CELLS // n
 
     def near(self, queries: np.ndarray, at_least: int) -> Iterator[tuple[int, np.ndarray]]:
         """(query, places) with ``at_least`` vectors or more that collide with it often enough."""
-        n = self._places.shape[1]
+        n = self._cells.shape[1]
         if at_least >= n:
             yield from ((i, np.arange(n)) for i in range(len(queries)))
             return
+        centres = queries @ self._lines
+        widths = np.array([self._first_width(centre, at_least / n) for centre in centres.astype(np.float32)])
+        left = np.arange(len(queries))
+        while len(left):
+            low, high = self._windows(centres[left], widths[left])
+            short = []
+            for i, first, last in zip(left.tolist(), low, high):
+                found = self._colliding(first, last)
+                if len(found) < at_least:
+                    short.append(i)
+                else:
+                    yield i, found
+            left = np.array(short, dtype=np.int64)
+            widths[left] *= WIDEN
+
+    def _first_width(self, centre: np.ndarray, share: float) -> float:
+        """The width at which this share of a sample collides often enough."""
         needed = int(np.ceil(COLLISIONS * LINES)) - 1
-        for i, centre in enumerate(queries @ self._lines):
-            # The width at which each vector of a sample collides often enough tells where to start.
-            apart = np.partition(np.abs(self._sample - centre), needed, axis=1)[:, needed]
-            width = np.quantile(apart, at_least / n)
-            found = self._colliding(centre, width)
-            while len(found) < at_least:
-                width *= WIDEN
-                found = self._colliding(centre, width)
-            yield i, found
-
-    def _colliding(self, centre: np.ndarray, width: float) -> np.ndarray:
+        apart = np.partition(np.abs(self._sample - centre), needed, axis=1)[:, needed]
+        # Never zero, as among many copies, so that it can widen.
+        return max(float(np.quantile(apart, share)), 1e-6)
+
+    def _windows(self, centres: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last cell of every query's window on every line; a window takes the cells it ends in whole."""
+        low, high = np.empty((2, *centres.shape), dtype=np.uint8)
+        for line, (values, centre) in enumerate(zip(self._sorted, centres.T)):
+            low[:, line] = self._cell(values.searchsorted(centre - widths))
+            high[:, line] = self._cell(values.searchsorted(centre + widths, side="right") - 1)
+        return low, np.maximum(low, high)
+
+    def _colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The vectors inside the windows of most lines."""
-        ends = np.array([s.searchsorted((c - width, c + width)) for s, c in zip(self._sorted, centre)])
-        low, high = ends.astype(self._places.dtype).T[:, :, None]
-        # Unsigned places before the window wrap round to high values.
-        np.subtract(self._places, low, out=self._shifted)
-        np.less(self._shifted, high - low, out=self._inside)
+        # Unsigned cells before the window wrap round to high values.
+        np.subtract(self._cells, low[:, None], out=self._shifted)
+        np.less_equal(self._shifted, (high - low)[:, None], out=self._inside)
         return np.flatnonzero(self._inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= COLLISIONS * LINES)
 
 
@@ -90,9 +113,15 @@ def _searched(k: int, longest: float):
             at_least = max(k + 1, int(VERIFIED * len(ids)))
             query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
             unit = asked / np.linalg.norm(asked, axis=1, keepdims=True)
+            # Single precision tells which vectors can be among the k best; those are scored in double.
+            rough, rough_unit = scaled.astype(np.float32), unit.astype(np.float32)
+            slack = 4 * (vectors.shape[1] + 1) * np.finfo(np.float32).eps
             for i, near in lines.near(np.c_[unit, np.zeros(len(unit))], at_least):
                 query_id, query = query_ids[i], asked[i]
                 near = near[ids[near] != query_id]
+                about = rough[near] @ rough_unit[i]
+                if len(near) > k:
+                    near = near[about >= np.partition(about, -k)[-k] - slack]
                 scores = (vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 out.append((np.full(len(best), query_id), ids[near][best], scores[best]))

@@ -107,6 +107,17 @@ def test_few_vectors_are_all_found(spark):
     assert nearest_vectors.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_that_are_mostly_copies(spark):
+    # Made-up vectors, two thirds of them equal.
+    vectors = np.random.default_rng(6).normal(size=(900, 8))
+    vectors[::3] = vectors[1::3] = vectors[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(rows, F.col("vec_id") == 0, k=5).collect()
+    assert [r["rank"] for r in sorted(found)] == [1, 2, 3, 4, 5]
+    scores = np.sort((vectors[1:] * vectors[0]).sum(axis=1))[::-1]
+    assert sorted((r.score for r in found), reverse=True) == pytest.approx(scores[:5].tolist())
+
+
 URLS = [
     None, "", "no scheme", "http://", "http://A.Example.COM/en/x?y=/z#u", "http://www.example.com/en/1", "https://x.net/es/1",
     "https://x.net/en/1", "ftp://net/fr/", "a://b://c/d", "http://h.org?q=http://example.com/en/", "http://notexample.com/en/1", "http://é.org/\n/x",
