@@ -9,10 +9,13 @@ windows are.
 
 For the largest inner product, every vector gets one more component that brings
 all to the same length, so that the nearest one by distance is the one wanted.
+Beside a much longer vector, the others would be nearly that component alone and
+look alike, so a block only holds vectors of similar length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,10 @@ COLLISIONS, WIDEN = 0.6, 1.05
 #: Share of a block that is compared exactly.
 VERIFIED = 0.45
 BLOCK = 8192
+#: A block of at most this many vectors is compared whole: the k best are too large a share of it to be told by collisions.
+WHOLE = 1024
+#: The longest vector of a block is at most so many times as long as the shortest.
+SIMILAR = 1.1
 #: Cells on each line, at most 256, so that a place fits one byte.
 CELLS = 256
 #: One vector in so many tells how wide a query's first window is.
@@ -102,15 +109,15 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _searched(k: int, longest: float):
+def _searched(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out = []
         if len(queries) and len(rows):
             vectors, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
-            scaled = vectors / longest
+            scaled = vectors / np.linalg.norm(vectors, axis=1).max()
             rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
             lines = SortedLines(np.c_[scaled, rest])
-            at_least = max(k + 1, int(VERIFIED * len(ids)))
+            at_least = len(ids) if len(ids) <= WHOLE else max(k + 1, int(VERIFIED * len(ids)))
             query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
             unit = asked / np.linalg.norm(asked, axis=1, keepdims=True)
             # Single precision tells which vectors can be among the k best; those are scored in double.
@@ -152,23 +159,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dim"),
         F.sqrt(squares).alias("length"), is_query.alias("is_query"),
     )
-    rows = written(rows.where("length > 0"), "vectors")
-    totals = rows.agg(F.max("length"), F.count("*"), F.count_if("is_query")).first()
-    blocks, query_blocks = (-(-n // BLOCK) or 1 for n in totals[1:])
+    band = F.floor(F.log("length") / math.log(SIMILAR) + 0.5)
+    rows = written(rows.where("length > 0").withColumn("band", band).drop("length"), "vectors")
+    bands = F.broadcast(rows.groupBy("dim", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    query_blocks = F.lit(-(-rows.where("is_query").count() // BLOCK) or 1).cast("long")
     place = F.xxhash64("vec_id")
 
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    def each(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
 
     # Every block of queries meets every block of vectors once.
-    queries = rows.where("is_query").select("vec_id", "embedding", "dim", F.pmod(place, F.lit(query_blocks)).alias("i"), each(blocks).alias("j"))
-    stored = rows.select("vec_id", "embedding", "dim", F.pmod(place, F.lit(blocks)).alias("j"), each(query_blocks).alias("i"))
-    keys = ("dim", "i", "j")
+    queries = rows.where("is_query").drop("band").join(bands, "dim")
+    queries = queries.select("vec_id", "embedding", "dim", "band", F.pmod(place, query_blocks).alias("i"), each(F.col("blocks")).alias("j"))
+    stored = rows.join(bands, ["dim", "band"])
+    stored = stored.select("vec_id", "embedding", "dim", "band", F.pmod(place, F.col("blocks")).alias("j"), each(query_blocks).alias("i"))
+    keys = ("dim", "band", "i", "j")
     found = (
-        queries.withColumn("i", F.col("i").cast("int"))
-        .groupBy(*keys)
-        .cogroup(stored.withColumn("j", F.col("j").cast("int")).groupBy(*keys))
-        .applyInArrow(_searched(k, totals[0] or 1.0), "query_id long, vec_id long, score double")
+        queries.groupBy(*keys)
+        # New names for its columns, as both sides come from the same rows.
+        .cogroup(stored.toDF(*stored.columns).groupBy(*keys))
+        .applyInArrow(_searched(k), "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -100,6 +100,23 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert right >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("longer", [100, 1000])
+def test_a_few_very_long_vectors_hide_no_neighbours(spark, longer):
+    rng = np.random.default_rng(8)
+    # Made-up vectors of one length around a few centres, but for three much longer ones.
+    vectors = rng.normal(size=(3000, 24)) + 2 * rng.normal(size=(8, 24))[rng.integers(0, 8, 3000)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[[7, 1111, 2222]] *= longer
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors.nearest(rows, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[20 * i] & set(own)) for i, own in enumerate(best.tolist())) >= 0.9 * best.size
+
+
 def test_few_vectors_are_all_found(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0]), (3, [5.0])], "vec_id long, embedding array<float>")
     found = nearest_vectors.nearest(rows, F.col("vec_id") == 0).orderBy("rank").collect()
