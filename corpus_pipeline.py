@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from echoqa.session import scratch_path
 from llm import language_id, near_duplicates, packing, personal_data, source_mix
-from llm.storage import table
+from llm.storage import table, written
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,9 +24,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-equal ones."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near-equal documents, one with the smallest id.
+
+    Rows are numbered, because different texts can share an id, and copies can share or lack one.
+    """
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("__row"), "component_id")
+    groups = written(found.join(rows.select("__row", "doc_id"), "__row"), "groups")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.__row")
+    removed = groups.select("__row").join(kept, "__row", "left_anti")
+    return rows.join(removed, "__row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
