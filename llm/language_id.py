@@ -135,17 +135,19 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageModel:
     """Fit on rows (text, lang) without nulls: all texts of a language with fewer than ``fit_texts``,
-    otherwise a share of about that many, chosen by the text's hash."""
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    otherwise a share of about that many, chosen by the text's hash. Equal texts of a language count once."""
+    place = F.xxhash64("text")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count_distinct(place).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS)))
     share = F.element_at(
         F.create_map(*(x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, fit_texts / sizes[lang]))))), F.col("lang")
     )
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.where(F.pmod(place, F.lit(1_000_000)) < share * 1_000_000)
     grams = (
         chosen.select("text", "lang")
+        .distinct()
         .mapInArrow(_counted(languages), "language int, gram int, n long")
         .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))

@@ -150,6 +150,15 @@ def test_language_of_odd_texts(spark, docs, no_docs):
     assert language_id.identify(docs, language_id.fit(labelled.limit(0))).count() == docs.count()
 
 
+def test_copies_of_a_text_leave_the_language_model_as_it_is(spark):
+    # Made-up texts; one language consists mostly of copies.
+    once = [(f"the {i} house of word{i}", "en") for i in range(30)] + [(f"der {i} und das haus{i}", "de") for i in range(30)]
+    plain, copied = (
+        language_id.fit(spark.createDataFrame(rows, "text string, lang string"), 40) for rows in (once, once + once[-1:] * 5000)
+    )
+    assert (plain.weights == copied.weights).all() and plain.weights.any()
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 8, 40])
 def test_codewords_differ(n):
     codes = language_id.codewords(n)
