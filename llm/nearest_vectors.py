@@ -138,7 +138,7 @@ def _searched(k: int):
     return run
 
 
-def _is_usable(vector: Column) -> Column:
+def is_usable(vector: Column) -> Column:
     """Not null, and all components finite."""
     return vector.isNotNull() & ~F.exists(
         vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
@@ -155,7 +155,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     with as many components. With fewer than k others, all are returned.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    rows = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))).select(
+    rows = vectors.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dim"),
         F.sqrt(squares).alias("length"), is_query.alias("is_query"),
     )
