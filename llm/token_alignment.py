@@ -18,11 +18,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,17 +101,20 @@ class Aligner:
         """(tokens of the first, tokens of the second, groups, their text, linked pairs) of each part."""
         texts = [" " + part for part in parts]
         first = self._first.encode_batch(texts, add_special_tokens=False)
-        second = self._second.encode(parts, return_type="proto", num_threads=1)
+        second = self._second.encode(parts, return_type="offset_mapping", return_bytes=True, num_threads=1)
         for text, a, b in zip(texts, first, second):
             data = text.encode()
-            a_ids, b_ids = a.ids, [piece.id for piece in b.pieces]
+            a_ids, b_ids = a.ids, b["ids"]
             a_bytes, b_bytes = [self._first_bytes[i] for i in a_ids], [self._second_bytes[i] for i in b_ids]
             if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
                 yield None
                 continue
-            a_ends = _ends_by_characters(text, a.offsets, a_bytes)
+            a_ends = [end for _, end in a.offsets]
             # These spans leave out the space that the tokenizer puts before the text.
-            b_ends = _ends_by_bytes([piece.end + 1 for piece in b.pieces], b_bytes)
+            b_ends = [end + 1 for _, end in b["offsets"]]
+            if len(data) > len(text):
+                a_ends = _ends_by_characters(text, a.offsets, a_bytes)
+                b_ends = _ends_by_bytes(b_ends, b_bytes)
             yield _grouped(a_ids, b_ids, a_ends, b_ends)
 
 
@@ -120,9 +126,7 @@ def aligner_for(byte_tokenizer: str, piece_model: bytes) -> Aligner:
 
 def _ends_by_characters(text: str, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
     """Where each token ends in bytes, from spans in characters."""
-    place = range(len(text) + 1)
-    if not text.isascii():
-        place = np.r_[0, np.cumsum([len(c.encode()) for c in text])].tolist()
+    place = [0, *accumulate(len(c.encode()) for c in text)]
     ends, at = [], 0
     for (_, end), (following, _), token in zip(spans, [*spans[1:], (len(text), 0)], tokens):
         # If the next token starts inside this one's last character, the span is too coarse.
@@ -141,59 +145,70 @@ def _ends_by_bytes(spans: list[int], tokens: list[bytes]) -> list[int]:
 
 
 def _grouped(a_ids: list[int], b_ids: list[int], a_ends: list[int], b_ends: list[int]) -> tuple:
-    groups, pairs = [], []
+    groups, pairs = [], array("q")
     i = j = a_first = b_first = 0
     while i < len(a_ids):
         pairs.append(a_ids[i] * _SECOND + b_ids[j])
         a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(",".join(map(str, a_ids[a_first:i])) + "|" + ",".join(map(str, b_ids[b_first:j])))
+        if a_end < b_end:
+            i += 1
+        elif b_end < a_end:
+            j += 1
+        else:
+            i, j = i + 1, j + 1
+            groups.append(f"{','.join(map(str, a_ids[a_first:i]))}|{','.join(map(str, b_ids[b_first:j]))}")
             a_first, b_first = i, j
-    return len(a_ids), len(b_ids), len(groups), ";".join(groups), np.array(pairs, dtype=np.int64).tobytes()
-
+    return len(a_ids), len(b_ids), len(groups), ";".join(groups), pairs.tobytes()
 
-def _pairs_of(parts: list[tuple] | None) -> tuple[np.ndarray, np.ndarray]:
-    """The different linked pairs of a text, and how often each occurs."""
-    pairs = np.frombuffer(b"".join([part[4] for part in parts or ()]), dtype=np.int64)
-    return np.unique(pairs, return_counts=True)
 
-
-def _counted(models):
+def _aligned(models):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = aligner_for(*models.value)
         for batch in batches:
-            # Counts of a few documents at a time: enough to shrink them, and few enough to hold.
-            for low in range(0, batch.num_rows, 1024):
-                texts = batch["text"].slice(low, 1024).to_pylist()
-                found = [_pairs_of(aligner.align(text))[0] for text in texts if text]
-                pair, count = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *found]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], ["pair", "documents"])
+            for low in range(0, batch.num_rows, 256):
+                rows, out, linked = batch.slice(low, 256), [], []
+                for text in rows["text"].to_pylist():
+                    parts = (aligner.align(text) if text else None) or [(0, 0, 0, "", b"")]
+                    n_a, n_b, n_groups, groups, pairs = zip(*parts)
+                    out.append((sum(n_a), sum(n_b), sum(n_groups), sum(map(len, pairs)) // 8, ";".join(groups)))
+                    linked.append(np.unique(np.frombuffer(b"".join(pairs), dtype=np.int64), return_counts=True))
+                bounds = pa.array(np.r_[0, np.cumsum([len(own) for own, _ in linked])], pa.int32())
+                pairs, times = (pa.ListArray.from_arrays(bounds, np.concatenate(part)) for part in zip(*linked))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.string()))]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns, pairs, times], ["doc_id", *_COUNTS[:4], "groups", "pairs", "times"])
 
     return run
 
 
-def _scored(models, common):
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pair, count = np.unique(batch["pairs"].flatten().to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], ["pair", "documents"])
+
+
+def _scored(common):
+    """Adds n_best and count_sum over the common pairs; the others stay in pairs and times."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligner_for(*models.value)
-        pairs, documents, best = common.value
+        known, documents, best = common.value
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                rows, out = batch.slice(low, 256), []
-                for text in rows["text"].to_pylist():
-                    parts = aligner.align(text) if text else None
-                    own, times = _pairs_of(parts)
-                    at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
-                    known = pairs[at] == own if len(pairs) else np.zeros(len(own), dtype=bool)
-                    at, n = at[known], times[known]
-                    rare = [{"pair": p, "times": t} for p, t in zip(own[~known].tolist(), times[~known].tolist())]
-                    sums = [sum(part[k] for part in parts or ()) for k in range(3)]
-                    text = ";".join([part[3] for part in parts or ()])
-                    out.append((*sums, int(times.sum()), int(n[best[at]].sum()), int(n @ documents[at]), text, rare))
-                kinds = (*[pa.int64()] * 6, pa.string(), pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int64())])))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns], ["doc_id", *_COUNTS, "groups", "rare"])
+            pairs, times = (batch[c].flatten().to_numpy() for c in ("pairs", "times"))
+            bounds = np.r_[0, np.cumsum(pc.list_value_length(batch["pairs"]).to_numpy())]
+
+            def totals(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.r_[0, np.cumsum(values)][bounds])
+
+            at = np.searchsorted(known[:-1], pairs)
+            held = known[at] == pairs
+            left = pa.array(np.r_[0, np.cumsum(totals(~held))], pa.int32())
+            new = {
+                "n_best": pa.array(totals(times * (held & best[at]))),
+                "count_sum": pa.array(totals(times * held * documents[at])),
+                "pairs": pa.ListArray.from_arrays(left, pairs[~held]),
+                "times": pa.ListArray.from_arrays(left, times[~held]),
+            }
+            names = [*(c for c in batch.schema.names if c not in new), *new]
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch[c] for c in names], names)
 
     return run
 
@@ -201,9 +216,9 @@ def _scored(models, common):
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def pair_counts(docs: DataFrame, models) -> DataFrame:
+def pair_counts(aligned: DataFrame) -> DataFrame:
     """pair (both ids in one number), documents that link it, and whether no pair of the same first id is in more."""
-    counts = docs.select("text").mapInArrow(_counted(models), "pair long, documents long").groupBy("pair")
+    counts = aligned.select("pairs").mapInArrow(_counted, "pair long, documents long").groupBy("pair")
     counts = written(counts.agg(F.sum("documents").alias("documents")), "pairs")
     first = F.floor(F.col("pair") / _SECOND)
     most = counts.groupBy(first.alias("first")).agg(F.max("documents").alias("most"))
@@ -240,29 +255,34 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, groups: Column
     """
     with open(byte_tokenizer, encoding="utf-8") as first, open(piece_model, "rb") as second:
         models = docs.sparkSession.sparkContext.broadcast((first.read(), second.read()))
-    common, rare = _commonest(pair_counts(docs, models))
-    held = common.orderBy("pair").toArrow()
-    held = docs.sparkSession.sparkContext.broadcast(tuple(held[c].to_numpy() for c in ("pair", "documents", "best")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        _scored(models, held),
-        f"doc_id {kind}, {', '.join(f'{c} long' for c in _COUNTS)}, groups string, rare array<struct<pair: long, times: long>>",
-    )
-    scored = scored.withColumn("groups", F.col("groups") if groups is None else groups)
+    counts = ", ".join(f"{c} long" for c in _COUNTS[:4])
+    lists = "pairs array<long>, times array<long>"
+    aligned = docs.select("doc_id", "text").mapInArrow(_aligned(models), f"doc_id {kind}, {counts}, groups string, {lists}")
+    # Rows are numbered, as documents may share or lack an id.
+    aligned = aligned.withColumn("groups", F.col("groups") if groups is None else groups)
+    aligned = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned", compression="zstd")
+    common, rare = _commonest(pair_counts(aligned))
+    held = common.orderBy("pair").toArrow()
+    # One more entry, so that every search ends at one.
+    held = [np.append(held[c].to_numpy(), last) for c, last in (("pair", -1), ("documents", 0), ("best", False))]
+    held = docs.sparkSession.sparkContext.broadcast(held)
+    others = [f.name for f in aligned.schema if f.name not in ("pairs", "times")]
+    kinds = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in others)
+    scored = aligned.select(*others, "pairs", "times").mapInArrow(_scored(held), f"{kinds}, n_best long, count_sum long, {lists}")
+    columns = ["doc_id", *_COUNTS, "groups"]
     if rare.isEmpty():
-        return scored.drop("rare")
-    # Rows are numbered before they are written, as documents may share or lack an id.
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    others = scored.select("row", F.inline("rare")).join(rare, "pair").groupBy("row").agg(
+        return scored.select(columns)
+    linked = scored.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("times"))))
+    linked = linked.toDF("row", "pair", "times").join(rare, "pair").groupBy("row")
+    more = linked.agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
         F.sum(F.col("times") * F.col("documents")).alias("more_sum"),
     )
-    more = {"n_best": "more_best", "count_sum": "more_sum"}
-    return scored.join(others, "row", "left").select(
-        "doc_id",
-        *((F.col(c) + F.coalesce(more[c], F.lit(0)) if c in more else F.col(c)).alias(c) for c in _COUNTS),
-        "groups",
-    )
+    scored = scored.join(more, "row", "left")
+    for name, part in (("n_best", "more_best"), ("count_sum", "more_sum")):
+        scored = scored.withColumn(name, F.col(name) + F.coalesce(part, F.lit(0)))
+    return scored.select(columns)
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
