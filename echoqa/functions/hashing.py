@@ -86,26 +86,25 @@ def unit_vectors(sums: np.ndarray) -> list:
     return out
 
 
-def embed_texts(texts) -> list:
+def embed_texts(texts, dim: int = DIM) -> list:
     """Hashed embeddings of a sequence of texts (None for texts without tokens)."""
-    return unit_vectors(slot_sums(texts))
+    return unit_vectors(slot_sums(texts, dim))
 
 
-@F.pandas_udf(T.ArrayType(T.FloatType()))
-def _embed_batch(text: pd.Series) -> pd.Series:
-    return pd.Series(embed_texts(text.tolist()), dtype=object)
+def embedding_udf(dim: int = DIM):
+    """The embedding with ``dim`` values as a function that SQL can also register."""
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def embed_batch(text: pd.Series) -> pd.Series:
+        return pd.Series(embed_texts(text.tolist(), dim), dtype=object)
 
+    # The result is deterministic, but the optimizer must not copy the call into
+    # a pushed-down filter ("embedding IS NOT NULL") and so run the model twice.
+    return embed_batch.asNondeterministic()
 
-# The result is deterministic, but the optimizer must not copy the call into
-# a pushed-down filter ("embedding IS NOT NULL") and so run the model twice.
-_embed = _embed_batch.asNondeterministic()
+
+_embed = embedding_udf()
 
 
 def hashed_embedding(text: Column) -> Column:
     """The 384-value hashed embedding of ``text`` (``ARRAY<FLOAT>``, NULL when empty)."""
     return _embed(text)
-
-
-def register_sql_function(spark, name: str = "hashed_embedding") -> None:
-    """Make the embedding callable from SQL as ``name(text)``."""
-    spark.udf.register(name, _embed)

@@ -94,6 +94,24 @@ def _int_array(values: list[int | None]) -> Column:
     return F.expr("array(" + ", ".join("int(null)" if v is None else str(v) for v in values) + ")")
 
 
+def slot_use(vectors: DataFrame, vector: str = "embedding") -> np.ndarray:
+    """How many of the vectors use each slot: the order of slots that prefixes follow, rarest first."""
+    freq = (vectors.select(F.explode(_nonzero_slots_udf()(F.col(vector))).alias("slot"))
+            .groupBy("slot").count().collect())
+    used = np.zeros(max((row["slot"] + 1 for row in freq), default=0), dtype=np.int64)
+    for row in freq:
+        used[row["slot"]] = row["count"]
+    return used
+
+
+def prefix_slots(vector: Column, used: np.ndarray, threshold: float) -> Column:
+    """The slots under which a vector is found by all that are nearer than ``threshold``.
+
+    Both sides of a join need the same ``used``, which may come from older vectors.
+    """
+    return _prefix_udf(used, threshold)(vector)
+
+
 def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, right_id: str,
                           threshold: float, vector: str = "embedding",
                           self_join: bool = False, block_rows: int = 2048) -> DataFrame:
@@ -103,20 +121,18 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
     beforehand. With ``self_join`` (``left`` and ``right`` the same rows under
     two id names), each unordered pair appears once with ``left_id < right_id``.
     """
-    spark = left.sparkSession
     lv = left.select(left_id, vector).where(F.col(vector).isNotNull())
     rv = lv if self_join else right.select(right_id, vector).where(F.col(vector).isNotNull())
-    # Global slot order: rarest first, by how many right-side vectors use the slot.
-    freq = (rv.select(F.explode(_nonzero_slots_udf()(F.col(vector))).alias("slot"))
-            .groupBy("slot").count().collect())
-    used = np.zeros(max((row["slot"] + 1 for row in freq), default=0), dtype=np.int64)
-    for row in freq:
-        used[row["slot"]] = row["count"]
-    prefix = _prefix_udf(used, threshold)
-    lp = cut_lineage(lv.select(left_id, vector, prefix(F.col(vector)).alias("slots")), "prefix-l")
-    rp = lp if self_join else cut_lineage(
-        rv.select(right_id, vector, prefix(F.col(vector)).alias("slots")), "prefix-r")
+    prefix = prefix_slots(F.col(vector), slot_use(rv, vector), threshold)
+    lp = cut_lineage(lv.withColumn("slots", prefix), "prefix-l")
+    rp = lp if self_join else cut_lineage(rv.withColumn("slots", prefix), "prefix-r")
+    return join_by_slots(lp, rp, left_id=left_id, right_id=right_id, threshold=threshold, vector=vector,
+                         self_join=self_join, block_rows=block_rows)
+
 
+def join_by_slots(lp: DataFrame, rp: DataFrame, *, left_id: str, right_id: str, threshold: float,
+                  vector: str = "embedding", self_join: bool = False, block_rows: int = 2048) -> DataFrame:
+    """The join of :func:`prefix_threshold_join` for rows that have their ``slots`` already."""
     # At most one row per slot and side, whatever the number of vectors.
     sides = lp.select(F.lit(0).alias("side"), "slots").unionByName(rp.select(F.lit(1).alias("side"), "slots"))
     counts: dict[int, list[int]] = {}
@@ -124,7 +140,7 @@ def prefix_threshold_join(left: DataFrame, right: DataFrame, *, left_id: str, ri
         counts.setdefault(row["slot"], [0, 0])[row["side"]] = row["count"]
     groups = _grouped_slots({slot: (n[0], n[1]) for slot, n in counts.items() if min(n)}, block_rows)
     if not groups:
-        return spark.createDataFrame([], f"{left_id} long, {right_id} long, distance double")
+        return lp.sparkSession.createDataFrame([], f"{left_id} long, {right_id} long, distance double")
     group_of_slot = [None] * (max(counts) + 2)
     for group, (slots, _, _) in enumerate(groups):
         for slot in slots:

@@ -72,7 +72,7 @@ def _vector_key(vector: Column) -> Column:
     return F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
 
 
-def _by_vector(rows: DataFrame, row_id: str, group: str) -> tuple[DataFrame, DataFrame]:
+def by_vector(rows: DataFrame, row_id: str, group: str) -> tuple[DataFrame, DataFrame]:
     """(row_id, group) of every row with a vector, and (group, embedding, rows) of every distinct vector.
 
     A group is named by its largest row id.
@@ -102,8 +102,8 @@ def similarity_join(requests: DataFrame, history: DataFrame,
     are computed once for each two distinct vectors. To learn only how many
     matches a question has, or the nearest, use :func:`nearest_stored`.
     """
-    seqs, asked = _by_vector(requests, "seq", "q")
-    rows, stored = _by_vector(history, "row_id", "s")
+    seqs, asked = by_vector(requests, "seq", "q")
+    rows, stored = by_vector(history, "row_id", "s")
     return (_vector_pairs(asked, stored, threshold, **kw).join(seqs, "q").join(rows, "s")
             .select("seq", "row_id", "distance"))
 
@@ -115,8 +115,8 @@ def nearest_stored(requests: DataFrame, history: DataFrame,
     The same as :func:`nearest_match` of :func:`similarity_join`, without
     listing the pairs: rows with equal vectors are counted as one.
     """
-    seqs, asked = _by_vector(requests, "seq", "q")
-    _, stored = _by_vector(history, "row_id", "s")
+    seqs, asked = by_vector(requests, "seq", "q")
+    _, stored = by_vector(history, "row_id", "s")
     best = F.min(F.struct(F.round("distance", TIE_DECIMALS).alias("key"),
                           (-F.col("s")).alias("neg_row"), F.col("distance")))
     found = (_vector_pairs(asked, stored, threshold, **kw).join(stored.select("s", "s_rows"), "s")
@@ -230,8 +230,8 @@ def threshold_sweep(requests: DataFrame, history: DataFrame,
     """Pair and question counts at several reuse thresholds, from one join at the largest."""
     cacheable = requests.where("cacheable")
     n_total = cacheable.count()
-    _, asked = _by_vector(cacheable, "seq", "q")
-    _, stored = _by_vector(history, "row_id", "s")
+    _, asked = by_vector(cacheable, "seq", "q")
+    _, stored = by_vector(history, "row_id", "s")
     pairs = (_vector_pairs(asked, stored, max(thresholds)).join(asked.select("q", "q_rows"), "q")
              .join(stored.select("s", "s_rows"), "s"))
     near = [F.sum(F.when(F.col("distance") < t, F.col("s_rows"))).alias(f"n{i}") for i, t in enumerate(thresholds)]

@@ -2,7 +2,7 @@
 
 from echoqa.functions.hashing_sql import hashed_vectors_cte, l2sq_sql
 
-_REQUESTS = """
+REQUESTS = """
 q AS (SELECT seq, any_value(question) AS question, any_value(force_reply) AS force_reply,
              any_value(succinct_reply) AS succinct_reply, any_value(user_id) AS user_id
       FROM questions WHERE question IS NOT NULL GROUP BY seq),
@@ -14,18 +14,33 @@ hd AS (SELECT row_id, any_value(question) AS question, any_value(answer) AS answ
        FROM answer_history GROUP BY row_id),
 hsrc AS (SELECT row_id AS id, question AS txt FROM hd)"""
 
+ANSWERED = """
+kept AS (SELECT seq, max_by(r, (replied_at, answer)) AS r FROM replies r
+         WHERE answer IS NOT NULL AND finish_reason <> 'error' AND seq IN (SELECT seq FROM questions) GROUP BY seq),
+answered AS (SELECT seq, question, r.answer, r.replied_at FROM qf JOIN kept USING (seq) WHERE cacheable)"""
+
+
+def pairs_sql(asked: str, stored: str) -> str:
+    """(seq, row_id, distance) of all vectors that have a slot in common."""
+    return f"""
+SELECT c.seq, c.row_id, {l2sq_sql('a.v', 'b.v')} AS distance
+FROM (SELECT DISTINCT a.id AS seq, b.id AS row_id FROM {asked}_sum a JOIN {stored}_sum b ON a.slot = b.slot) c
+JOIN {asked}_vec a ON a.id = c.seq JOIN {stored}_vec b ON b.id = c.row_id"""
+
+
+def nearest_sql() -> str:
+    """Keeps each question's nearest row, the newest among equally near ones."""
+    return "row_number() OVER (PARTITION BY seq ORDER BY round(distance, 9), row_id DESC) = 1"
+
+
 _PAIRS = f"""
-WITH {_REQUESTS},
+WITH {REQUESTS},
 {hashed_vectors_cte('qv', 'qsrc')},
 {hashed_vectors_cte('hv', 'hsrc')},
-cand AS (SELECT DISTINCT a.id AS seq, b.id AS row_id
-         FROM qv_sum a JOIN hv_sum b ON a.slot = b.slot
-         WHERE a.id IN (SELECT id FROM qv_vec) AND b.id IN (SELECT id FROM hv_vec)),
-pairs AS (SELECT c.seq, c.row_id, {l2sq_sql('a.v', 'b.v')} AS distance
-          FROM cand c JOIN qv_vec a ON a.id = c.seq JOIN hv_vec b ON b.id = c.row_id)"""
+pairs AS ({pairs_sql('qv', 'hv')})"""
 
 REQUEST_FLAGS_SQL = f"""
-WITH {_REQUESTS}
+WITH {REQUESTS}
 SELECT seq, cacheable, force, succinct FROM qf
 """
 
@@ -93,7 +108,7 @@ GROUP BY t.threshold
 """
 
 TOPK_SIMILAR_HISTORY_SQL = f"""
-WITH {_REQUESTS},
+WITH {REQUESTS},
 {hashed_vectors_cte('qv', 'qsrc')},
 {hashed_vectors_cte('hv', 'hsrc')},
 d AS (SELECT a.id AS seq, b.id AS row_id, {l2sq_sql('a.v', 'b.v')} AS distance

@@ -87,6 +87,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def completed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path`` that Spark has written completely, by name."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _fs_path(spark, path)
+    folders = sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory())
+    return [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing an earlier one."""
     fs, jpath = _fs_path(spark, path)
