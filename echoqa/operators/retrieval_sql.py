@@ -51,9 +51,12 @@ SELECT seq, prompt,
 FROM prompts
 """
 
-BENCHMARK_RETRIEVAL_SQL = f"""
+
+def benchmark_retrieval_sql(size: int = 512) -> str:
+    """The two best chunks of at most ``size`` words for each benchmark item."""
+    return f"""
 WITH src AS (SELECT doc_id, text AS txt FROM documents),
-{chunks_cte('ch', 'src')},
+{chunks_cte('ch', 'src', size)},
 chk AS (SELECT doc_id || chr(1) || chunk_no AS id, text AS txt FROM ch),
 {hashed_vectors_cte('cv', 'chk')},
 bsrc AS (SELECT item_id AS id, text AS txt FROM benchmark),
@@ -64,3 +67,6 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9
        FROM sc)
 SELECT item_id, rank::INTEGER AS rank, doc_id, chunk_no, score FROM rk WHERE rank <= 2
 """
+
+
+BENCHMARK_RETRIEVAL_SQL = benchmark_retrieval_sql()

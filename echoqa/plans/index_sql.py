@@ -30,11 +30,14 @@ SELECT url, page_id, prev_page_id, fetched_at, prev_fetched_at,
 FROM l WHERE prev_page_id IS NOT NULL AND html <> prev_html
 """
 
-_INDEX = f"""
+# The texts of every index, as src(index_id, doc_id, url, txt).
+INDEX_TEXTS = f"""
 WITH {CURRENT_PAGES},
 m AS (SELECT DISTINCT index_id, url FROM page_manifest WHERE enabled),
 src AS (SELECT m.index_id, cur.page_id AS doc_id, cur.url, {html_text_expr('cur.html')} AS txt
-        FROM m JOIN cur USING (url)),
+        FROM m JOIN cur USING (url))"""
+
+_INDEX = f"""{INDEX_TEXTS},
 {chunks_cte('ch', 'src')},
 chk AS (SELECT index_id || chr(1) || doc_id || chr(1) || chunk_no AS id, text AS txt FROM ch),
 {hashed_vectors_cte('cv', 'chk')},
