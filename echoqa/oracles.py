@@ -14,11 +14,10 @@ from echoqa.operators.reuse_sql import (ANSWER_LOOKUP_SQL, CACHE_ROUTE_SQL, COLL
                                         HISTORY_LATEST_SQL, REQUEST_FLAGS_SQL, REUSE_LOOKUP_SQL,
                                         SIMILARITY_JOIN_SQL, THRESHOLD_SWEEP_SQL,
                                         TOPK_SIMILAR_HISTORY_SQL, USER_REUSE_SUMMARY_SQL)
-from echoqa.operators.saved_reuse_sql import EMBEDDER_SWITCH_SQL, REUSE_DAILY_RUNS_SQL
+from echoqa.operators.saved_reuse_sql import EMBEDDER_SWITCH_SQL
 from echoqa.operators.vectors_sql import EMBEDDINGS_RANGE_JOIN_SQL, VECTOR_DISTANCE_SQL
 from echoqa.plans.answer_checks_sql import (ANSWER_RELEVANCE_SQL, CALLED_FUNCTIONS_SQL,
-                                            CHUNK_SIZE_SWEEP_SQL, FAQ_BUILD_SQL,
-                                            REFRESH_STALE_ANSWERS_SQL)
+                                            CHUNK_SIZE_SWEEP_SQL, REFRESH_STALE_ANSWERS_SQL)
 from echoqa.plans.index_sql import (CHANGED_PAGES_SQL, CHUNK_INDEX_STATS_SQL, INDEX_BUILD_SQL,
                                     MANIFEST_COVERAGE_SQL, PAGE_SCAN_SQL)
 from echoqa.plans.reports_sql import POPULAR_QUESTIONS_TOPK_SQL, QUESTION_VOLUME_DAILY_SQL
@@ -43,9 +42,7 @@ ORACLES: dict[str, str] = {
     "topk_similar_history": TOPK_SIMILAR_HISTORY_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "user_reuse_summary": USER_REUSE_SUMMARY_SQL,
-    "reuse_daily_runs": REUSE_DAILY_RUNS_SQL,
     "embedder_switch": EMBEDDER_SWITCH_SQL,
-    "faq_build": FAQ_BUILD_SQL,
     "answer_relevance": ANSWER_RELEVANCE_SQL,
     "called_functions": CALLED_FUNCTIONS_SQL,
     "refresh_stale_answers": REFRESH_STALE_ANSWERS_SQL,
