@@ -80,8 +80,9 @@ def index_build(doc_pages: DataFrame, manifest: DataFrame, index_id: str | None
                 size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                 embedder=hashed_embedding) -> DataFrame:
     """Embedded chunks of the current pages listed under ``index_id`` (all ids when None)."""
-    docs = documents_for(current_pages(doc_pages), manifest, index_id)
-    return embed_chunks(docs, size, overlap, embedder)
+    # Pages that no index lists go before the latest fetches are chosen, which shuffles their bodies.
+    pages = doc_pages.join(listed_urls(manifest, index_id).select("url").distinct(), "url", "left_semi")
+    return embed_chunks(documents_for(current_pages(pages), manifest, index_id), size, overlap, embedder)
 
 
 def _marker_dir(path: str, index_id: str) -> str:
