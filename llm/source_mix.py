@@ -94,11 +94,12 @@ def queue(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that the mix takes, as often as it takes them, in the order of their finish times."""
     columns = [F.col(f"d.{c}") for c in docs.columns]
-    rows = queue(docs, seed).where("copies > 0").dropDuplicates(["doc_id", "place"])
-    taken = docs.alias("d").join(
-        rows.select("place", "finish", "copies", (F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("lap")).alias("q"),
-        F.xxhash64("d.doc_id", "d.text", F.lit(seed)) == F.col("q.place"),
-    )
+    lap = (F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("lap")
+    rows = queue(docs, seed).where("copies > 0").select(F.xxhash64("place", "source").alias("key"), "finish", "copies", lap)
+    # Repeated rows queue one by one, so each place in the queue takes the same row of them.
+    key = F.xxhash64(F.xxhash64("doc_id", "text", F.lit(seed)), "source")
+    once = docs.withColumn("__key", key).dropDuplicates(["__key"])
+    taken = once.alias("d").join(rows.alias("q"), F.col("d.__key") == F.col("q.key"))
     laps = F.explode(F.sequence(F.lit(0), F.col("q.copies").cast("int") - 1))
     return (
         taken.select(*columns, F.struct("q.finish", "q.lap").alias("__time"), laps.alias("__pass"))

@@ -162,3 +162,17 @@ def test_hosts_borrow_from_their_domain(spark):
     found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(pages, "host string, bad boolean")).collect()}
     assert found["a.bad.org"].bad_share > found["b.bad.org"].bad_share > found["d.good.org"].bad_share > found["c.good.org"].bad_share
     assert found["a.bad.org"].bad_share_bound > url_reputation.LIMIT > found["d.good.org"].bad_share_bound
+
+
+def test_mix_takes_repeated_rows_as_often_as_the_queue_says(spark):
+    # Made-up texts; a third of all rows are the same one.
+    rows = [(i, f"word{i} " * (i % 7), "ab"[i % 2]) for i in range(60)] + [(7, "word7 again", "b")] * 30 + [(8, None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    want = {}
+    for r in source_mix.queue(docs).collect():
+        want[r.doc_id, r.source, r.size] = want.get((r.doc_id, r.source, r.size), 0) + r.copies
+    found = {}
+    for r in source_mix.mix(docs).collect():
+        place = r.doc_id, r.source, len((r.text or "").split())
+        found[place] = found.get(place, 0) + 1
+    assert found == {place: n for place, n in want.items() if n}
