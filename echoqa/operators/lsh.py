@@ -73,10 +73,3 @@ def history_index(history: DataFrame, id_col: str = "row_id", text_col: str = "q
             .where(F.col("_b").isNotNull())
             .select(id_col, F.posexplode("_b").alias("band", "bucket"))
             .select(id_col, F.col("band").cast("int"), F.col("bucket").cast("int")))
-
-
-def candidate_pairs(left_buckets: DataFrame, right_buckets: DataFrame,
-                    left_id: str = "seq", right_id: str = "row_id") -> DataFrame:
-    """Distinct (left, right) pairs sharing at least one band bucket."""
-    return (left_buckets.join(right_buckets, ["band", "bucket"])
-            .select(left_id, right_id).distinct())

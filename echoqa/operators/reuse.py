@@ -49,8 +49,16 @@ def distinct_questions(questions: DataFrame) -> DataFrame:
 
 
 def distinct_history(history: DataFrame) -> DataFrame:
-    """One row per history row_id (a batch written twice repeats rows exactly)."""
-    return history.dropDuplicates(["row_id"])
+    """The newest answer of each history row_id.
+
+    A later reply is stored beside the one it replaces, and a batch written twice
+    repeats rows exactly. Histories without ``stored_at`` have only such repeats.
+    """
+    if "stored_at" not in history.columns:
+        return history.dropDuplicates(["row_id"])
+    order = sorted((c for c in history.columns if c != "row_id"), key=lambda c: (c != "stored_at", c != "answer"))
+    newest = history.groupBy("row_id").agg(F.max(F.struct(*order)).alias("newest"))
+    return newest.select("row_id", "newest.*").select(*history.columns)
 
 
 def request_flags(questions: DataFrame, max_chars: int = MAX_REUSE_CHARS) -> DataFrame:

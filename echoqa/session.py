@@ -87,6 +87,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds since 1970."""
+    fs, jpath = _fs_path(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime()
+
+
 def completed_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders directly below ``path`` that Spark has written completely, by name."""
     if not path_exists(spark, path):
