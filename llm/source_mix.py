@@ -1,15 +1,19 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source queues its documents in a random but repeatable order. A
-document's virtual finish time is its source's words up to its end, divided by
-the source's target, so sources with a larger target advance faster. Read in
-the order of these times, the mix has the target proportions from its first
-words on. All sources reach their targets at time 1, where the budget is spent
-and the mix ends. A source that must give more than it has starts over.
+document's virtual finish time is its source's words so far, divided by the
+source's target, so sources with a larger target advance faster; it counts as
+finished once half of it is through, which keeps every source within about half
+a document of its target. Sorted by these times, the mix has the target
+proportions from its first words on. It ends where the words of all sources
+together reach the budget. A source that must give more than it has starts over.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +60,49 @@ def targets(sources: DataFrame, budget_share: float = 1.0) -> DataFrame:
     )
 
 
+def _stop(number: int | Column) -> Column:
+    """Where the mix comes to a document for the ``number``-th time, counted from 0."""
+    return F.struct(
+        (F.col("finish") + number * F.col("lap")).alias("time"), F.col("place"), F.lit(number).cast("int").alias("number")
+    )
+
+
+def _within_budget(rows: DataFrame, budget: float, slices: int) -> Callable[[Column], Column]:
+    """Whether the mix, in the order of its times, comes to a stop before its words exceed the budget.
+
+    The words of each slice of time are summed first, so that only the slice in
+    which the budget ends is sorted document by document.
+    """
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))).alias("number")
+    stops = rows.where("size > 0").select("*", numbers).select("size", _stop(F.col("number")).alias("stop"))
+
+    def slice_of(stop: Column) -> Column:
+        return F.floor(stop["time"] * slices)
+
+    stops = stops.withColumn("slice", slice_of(F.col("stop")))
+    # One row for each slice of thousands of documents, so their running sum fits one task.
+    before = F.sum("words").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    sums = stops.groupBy("slice").agg(F.sum("size").alias("words")).select("slice", F.coalesce(before, F.lit(0)).alias("start"))
+    last = sums.where(F.col("start") <= budget).orderBy(F.desc("slice")).first()
+    if last is None:
+        return lambda stop: F.lit(True)
+    inside = Window.partitionBy("slice").orderBy("stop").rowsBetween(Window.unboundedPreceding, 0)
+    middle = last["start"] + F.sum("size").over(inside) - F.col("size") / 2
+    ends = stops.where(F.col("slice") == last["slice"]).withColumn("middle", middle).where(F.col("middle") > budget)
+    left_out = ends.agg(F.min("stop").alias("stop")).first()["stop"]
+    if left_out is None:
+        return lambda stop: slice_of(stop) <= last["slice"]
+    end = F.struct(F.lit(left_out["time"]), F.lit(left_out["place"]).cast("long"), F.lit(left_out["number"]))
+    return lambda stop: stop < end
+
+
 def queue(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """doc_id, source, size, source_size, target, finish (virtual time in the first pass) and copies.
+    """doc_id, source, size, source_size, target, place, finish, lap and copies.
 
-    Takes doc_id, text and source; other columns are ignored. A document at the
-    end of a target is taken when at least half of it fits. Null texts have no
+    ``finish`` is the virtual time in the source's first pass, ``lap`` what every
+    further pass adds, and ``copies`` how often the mix takes the document before
+    the budget ends. The last document is taken when at least half of it fits.
+    Takes doc_id, text and source; other columns are ignored. Null texts have no
     words; documents of null source form one source. Repeated rows queue one by
     one. The order depends on nothing but doc_id, text and ``seed``.
     """
@@ -68,6 +110,7 @@ def queue(docs: DataFrame, seed: int = 0) -> DataFrame:
     rows = written(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), place.alias("place")), "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sources = written(targets(cycling_weights(sources)), "sources")
+    budget, n_rows = sources.agg(F.sum("target"), F.sum("n")).first()
     # A slice holds documents that follow each other in the queue: sum the slices, then within each.
     share = F.col("place") / F.lit(2.0**64) + 0.5
     rows = rows.withColumn("own", F.coalesce("source", F.lit(""))).withColumn("no_source", F.isnull("source"))
@@ -83,19 +126,22 @@ def queue(docs: DataFrame, seed: int = 0) -> DataFrame:
     inside = Window.partitionBy(*keys, "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum("size").over(inside)).join(sums, [*keys, "slice"])
     end = F.col("slice_start") + F.col("end")
-    copies = F.floor((F.col("target") - end + F.col("size") / 2) / F.greatest("source_size", F.lit(1))) + 1
-    return rows.select(
+    unit = F.greatest("target", F.lit(1.0))
+    timed = rows.select(
         "doc_id", "source", "size", "source_size", "target", "place",
-        (end / F.greatest("target", F.lit(1.0))).alias("finish"),
-        F.least(F.greatest(copies, F.lit(0)), F.lit(MOST_PASSES)).alias("copies"),
+        ((end - F.col("size") / 2) / unit).alias("finish"), (F.col("source_size") / unit).alias("lap"),
     )
+    timed = written(timed, "queue")
+    taken = _within_budget(timed, budget or 0.0, math.ceil((n_rows or 0) / SLICE_ROWS))
+    copies = sum((taken(_stop(number)).cast("int") for number in range(1, MOST_PASSES)), taken(_stop(0)).cast("int"))
+    # Starting over adds nothing to a source without words.
+    return timed.withColumn("copies", F.when(F.col("source_size") > 0, copies).otherwise(1))
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that the mix takes, as often as it takes them, in the order of their finish times."""
     columns = [F.col(f"d.{c}") for c in docs.columns]
-    lap = (F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("lap")
-    rows = queue(docs, seed).where("copies > 0").select(F.xxhash64("place", "source").alias("key"), "finish", "copies", lap)
+    rows = queue(docs, seed).where("copies > 0").select(F.xxhash64("place", "source").alias("key"), "finish", "copies", "lap")
     # Repeated rows queue one by one, so each place in the queue takes the same row of them.
     key = F.xxhash64(F.xxhash64("doc_id", "text", F.lit(seed)), "source")
     once = docs.withColumn("__key", key).dropDuplicates(["__key"])

@@ -46,6 +46,26 @@ def test_sources_reach_their_targets(mixed, monkeypatch):
     assert sorted(source_mix.queue(mixed).collect(), key=str) == sorted(rows, key=str)
 
 
+def test_the_mix_ends_where_the_sorted_documents_reach_the_budget(mixed, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLICE_ROWS", 50)
+    rows = source_mix.queue(mixed).collect()
+    budget = sum(plain_targets().values())
+    words, taken = 0, {}
+    for _, _, i in sorted((r.finish + n * r.lap, r.place, i) for i, r in enumerate(rows) if r["size"] for n in range(3)):
+        if words + rows[i]["size"] / 2 > budget:
+            break
+        words += rows[i]["size"]
+        taken[i] = taken.get(i, 0) + 1
+    assert {i: r.copies for i, r in enumerate(rows) if r["size"] and r.copies} == taken
+    assert abs(words - budget) <= 25
+
+
+def test_mix_of_no_words_and_of_no_rows(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, " ", None)], "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r["size"], r.copies) for r in source_mix.queue(docs).collect()) == [(1, 0, 1), (2, 0, 1)]
+    assert source_mix.queue(docs.limit(0)).count() == source_mix.mix(docs.limit(0)).count() == 0
+
+
 def test_every_part_of_the_mix_has_the_proportions(mixed):
     unique = mixed.dropDuplicates()
     taken = {r.doc_id: r.copies for r in source_mix.queue(unique).collect() if r.copies}
