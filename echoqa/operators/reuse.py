@@ -75,7 +75,7 @@ def embed(df: DataFrame, text_col: str = "question", out: str = "embedding",
     return df.withColumn(out, embedder(F.col(text_col)))
 
 
-def _vector_key(vector: Column) -> Column:
+def vector_key(vector: Column) -> Column:
     """128 bits of hash that stand for a vector in joins."""
     return F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
 
@@ -88,8 +88,8 @@ def by_vector(rows: DataFrame, row_id: str, group: str) -> tuple[DataFrame, Data
     rows = cut_lineage(rows.select(row_id, "embedding").where(F.col("embedding").isNotNull()))
     vectors = cut_lineage(rows.groupBy("embedding").agg(
         F.max(row_id).alias(group), F.count("*").alias(f"{group}_rows")))
-    members = rows.select(row_id, _vector_key(F.col("embedding")).alias("key")).join(
-        vectors.select(group, _vector_key(F.col("embedding")).alias("key")), "key")
+    members = rows.select(row_id, vector_key(F.col("embedding")).alias("key")).join(
+        vectors.select(group, vector_key(F.col("embedding")).alias("key")), "key")
     return members.select(row_id, group), vectors
 
 

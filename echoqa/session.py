@@ -18,11 +18,14 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streams remember every id they have seen; on disk that outgrows no executor's memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime options the jobs are tuned for (AQE, UTC, Arrow)."""
+    """Set the runtime options the jobs are tuned for (AQE, UTC, Arrow, stream state on disk)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 
