@@ -27,6 +27,8 @@ from llm.storage import table
 LENGTH, END = 1024, 2
 #: About this many documents are packed together.
 GROUP_DOCS = 8_000
+#: Or about this many bytes of text, if that is less, so that groups of long documents fit in memory.
+GROUP_BYTES = 256 << 20
 #: How byte-level tokenizers cut a text before merging, and the string they take for their end token.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
@@ -169,7 +171,8 @@ def pack(docs: DataFrame, rank_file: str, length: int = LENGTH, end: int = END,
     """
     with open(rank_file, encoding="utf-8") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    groups = -(-docs.count() // GROUP_DOCS) or 1
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    groups = max(-(-n_docs // GROUP_DOCS), -(-(n_bytes or 0) // GROUP_BYTES), 1)
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary"
     docs = docs.select("doc_id", "text")
