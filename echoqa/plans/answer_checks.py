@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoqa.operators.retrieval import retrieve_topk
-from echoqa.plans.answering import answer_questions
+from echoqa.operators.retrieval import best_chunks
+from echoqa.plans.answering import answer_texts
 from echoqa.session import cut_lineage, path_exists
 
 # The embedding function is called by name, so that any model can stand behind it.
@@ -78,14 +78,14 @@ def refresh_stale_answers(questions: DataFrame, replies: DataFrame, index: DataF
     """
     spark = questions.sparkSession
     answered = questions.join(replies.select("seq"), "seq", "left_semi")
-    retrieved = cut_lineage(retrieve_topk(answered, index))
+    retrieved = cut_lineage(best_chunks(answered, index))
     stale = cut_lineage(stale_answers(replies, retrieved, index, changed))
     key = ["seq", "replied_at", "changed_at"]
     todo = stale
     if path_exists(spark, ledger):
         todo = stale.join(spark.read.schema(REFRESHED).parquet(ledger), key, "left_anti")
     asked = questions.drop("embedding").join(todo.select("seq"), "seq", "left_semi")
-    new = answer_questions(asked, index, templates, generator,
-                           retrieved=retrieved.join(todo.select("seq"), "seq", "left_semi"))
+    new = answer_texts(asked, index, templates, generator,
+                       retrieved=retrieved.join(todo.select("seq"), "seq", "left_semi"))
     todo.join(new.select("seq", F.col("answer").alias("new_answer")), "seq").write.mode("append").parquet(ledger)
     return spark.read.schema(REFRESHED).parquet(ledger).join(stale.select(key), key, "left_semi")
