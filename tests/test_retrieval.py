@@ -55,3 +55,11 @@ def test_each_different_question_is_embedded_once(spark, tables, tmp_path):
     found = retrieval.best_chunks_of_texts(questions.where("index_id = 'i'"), index, 1, embed.asNondeterministic())
     assert sorted((r.seq, r.doc_id) for r in found.collect()) == [(1, 7), (2, 7), (3, 7)]
     assert {f.name: len(f.read_text()) for f in tmp_path.iterdir()} == {"red": 1, "blue": 1}
+
+
+def test_requests_with_the_same_chunks_share_a_context(tables):
+    questions, index, _ = tables
+    best = retrieval.best_chunks_of_texts(questions, index, 2, color)
+    found = {r.seq: (r.n_chunks, r.context) for r in retrieval.context_assemble(questions, best, index).collect()}
+    red = (2, "a red page\n\na blue page")
+    assert found == {1: red, 2: red, 3: (2, "a blue page\n\na red page"), 4: (0, "")}
