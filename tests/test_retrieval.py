@@ -63,3 +63,11 @@ def test_requests_with_the_same_chunks_share_a_context(tables):
     found = {r.seq: (r.n_chunks, r.context) for r in retrieval.context_assemble(questions, best, index).collect()}
     red = (2, "a red page\n\na blue page")
     assert found == {1: red, 2: red, 3: (2, "a blue page\n\na red page"), 4: (0, "")}
+
+
+def test_prompts_keep_the_questions_columns(tables):
+    questions, index, templates = tables
+    best = retrieval.best_chunks_of_texts(questions, index, 1, color)
+    asked = retrieval.with_context(questions.select("seq", "question", "succinct"), best, index)
+    found = {r.seq: r.prompt for r in retrieval.prompt_render(asked, templates).collect()}
+    assert found == {1: "a red page|red", 2: "a red page|red", 3: "blue", 4: "|red"}
