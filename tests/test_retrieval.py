@@ -71,3 +71,11 @@ def test_prompts_keep_the_questions_columns(tables):
     asked = retrieval.with_context(questions.select("seq", "question", "succinct"), best, index)
     found = {r.seq: r.prompt for r in retrieval.prompt_render(asked, templates).collect()}
     assert found == {1: "a red page|red", 2: "a red page|red", 3: "blue", 4: "|red"}
+
+
+def test_answers_are_kept_without_their_prompts(tables, monkeypatch):
+    seen = kept_columns(monkeypatch, answering)
+    found = {r.seq: (r.prompt, r.answer) for r in answering.answer_questions(*tables, embedder=color, k=1).collect()}
+    assert found == {1: ("a red page|red", "a red page"), 2: ("a red page|red", "a red page"), 3: ("blue", "a blue page"),
+                     4: ("|red", "")}
+    assert {"seq", "answer"} in seen and not any(columns & {"prompt", "context", "text"} for columns in seen)
