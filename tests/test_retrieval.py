@@ -79,3 +79,14 @@ def test_answers_are_kept_without_their_prompts(tables, monkeypatch):
     assert found == {1: ("a red page|red", "a red page"), 2: ("a red page|red", "a red page"), 3: ("blue", "a blue page"),
                      4: ("|red", "")}
     assert {"seq", "answer"} in seen and not any(columns & {"prompt", "context", "text"} for columns in seen)
+
+
+def test_a_given_generator_needs_no_kept_prompts(tables, monkeypatch):
+    def generator(frames):
+        for frame in frames:
+            yield pd.DataFrame({"seq": frame["seq"], "answer": frame["prompt"].str.upper()})
+
+    seen = kept_columns(monkeypatch, answering, retrieval)
+    found = answering.answer_questions(*tables, generator=generator, embedder=color, k=1)
+    assert {r.seq: r.answer for r in found.collect()} == {1: "A RED PAGE|RED", 2: "A RED PAGE|RED", 3: "BLUE", 4: "|RED"}
+    assert not any(columns & {"prompt", "context", "text"} for columns in seen)
