@@ -90,3 +90,14 @@ def test_a_given_generator_needs_no_kept_prompts(tables, monkeypatch):
     found = answering.answer_questions(*tables, generator=generator, embedder=color, k=1)
     assert {r.seq: r.answer for r in found.collect()} == {1: "A RED PAGE|RED", 2: "A RED PAGE|RED", 3: "BLUE", 4: "|RED"}
     assert not any(columns & {"prompt", "context", "text"} for columns in seen)
+
+
+def test_stale_answers_are_found_without_keeping_chunk_texts(spark, tables, monkeypatch, tmp_path):
+    questions, index, templates = tables
+    replies = spark.sql("SELECT 1L AS seq, timestamp'2026-01-02' AS replied_at, 'old' AS answer")
+    changed = spark.sql("SELECT 'u' AS url, timestamp'2026-01-03' AS fetched_at")
+    seen = kept_columns(monkeypatch, answer_checks)
+    found = answer_checks.refresh_stale_answers(questions.withColumn("embedding", color(F.col("question"))), replies, index,
+                                                changed, templates, str(tmp_path / "ledger"))
+    assert [(r.seq, r.new_answer) for r in found.collect()] == [(1, "a red page a blue page")]
+    assert not any("text" in columns for columns in seen)
