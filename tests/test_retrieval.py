@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from echoqa.functions.hashing import hashed_embedding
 from echoqa.operators import retrieval
 from echoqa.plans import answer_checks, answering
 from echoqa.session import cut_lineage
@@ -65,6 +66,14 @@ def test_requests_with_the_same_chunks_share_a_context(tables):
     assert found == {1: red, 2: red, 3: (2, "a blue page\n\na red page"), 4: (0, "")}
 
 
+def test_chosen_chunks_are_searched_once_for_contexts(tables, monkeypatch):
+    questions, index, _ = tables
+    best = retrieval.best_chunks_of_texts(questions, index, 2, color)
+    seen = kept_columns(monkeypatch, retrieval)
+    assert retrieval.context_assemble(questions, best, index).count() == 4
+    assert seen == [{"seq", "_index", "_chunks"}]
+
+
 def test_prompts_keep_the_questions_columns(tables):
     questions, index, templates = tables
     best = retrieval.best_chunks_of_texts(questions, index, 1, color)
