@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from echoqa.functions.packed import pack_vector, unpack_vectors
+from echoqa.operators import similarity
 from echoqa.operators.similarity import nearest_rows
 
 
@@ -33,3 +34,24 @@ def test_nearest_rows_equal_brute_force_and_scan_equal_vectors_once(spark):
         score = a @ b.T if metric == "dot" else ((a[:, None] - b[None]) ** 2).sum(axis=2)
         want = {i: [int(j) for j in np.lexsort((-np.arange(300), sign * np.round(s, 9)))[:3]] for i, s in enumerate(score)}
         assert got == want
+
+
+def test_larger_searches_do_not_copy_rows_to_ever_more_blocks():
+    left, right = ([similarity._topk_block_count(n, largest) for n in (100, 20_000, 800_000, 8_000_000)]
+                   for largest in (similarity.LARGEST_LEFT, similarity.LARGEST_RIGHT))
+    assert left == [1, 3, 32, 32] and right == [1, 1, 25, 245]
+
+
+def test_blocks_scored_a_part_at_a_time_give_the_same_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    schema = "{} long, embedding array<float>"
+    left, right = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 8)))], schema.format(name))
+                   for n, name in ((150, "seq"), (90, "row_id")))
+
+    def best():
+        return sorted(map(tuple, nearest_rows(left, right, left_id="seq", right_cols=["row_id"], metric="dot", k=2,
+                                              right_order=[("row_id", True)]).collect()))
+
+    whole = best()
+    monkeypatch.setattr(similarity, "TOPK_BLOCK", 40)
+    assert len(whole) == 300 and best() == whole
