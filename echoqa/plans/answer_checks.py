@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoqa.operators.retrieval import best_chunks
+from echoqa.operators.retrieval import best_chunks, best_chunks_of_texts
 from echoqa.plans.answering import answer_texts
 from echoqa.session import cut_lineage, path_exists
 
@@ -72,13 +72,14 @@ def refresh_stale_answers(questions: DataFrame, replies: DataFrame, index: DataF
                           templates: DataFrame, ledger: str, generator=None) -> DataFrame:
     """Answer the questions of stale answers again, and keep both answers in the table ``ledger``.
 
-    ``questions``: seq, index_id, question, succinct and embedding. An answer that was
-    refreshed since its pages last changed is not generated again. Returns the newest row
-    of each stale answer.
+    ``questions``: seq, index_id, question, succinct and, if they are known already, the
+    vectors in embedding. An answer that was refreshed since its pages last changed is not
+    generated again. Returns the newest row of each stale answer.
     """
     spark = questions.sparkSession
     answered = questions.join(replies.select("seq"), "seq", "left_semi")
-    retrieved = cut_lineage(best_chunks(answered, index))
+    search = best_chunks if "embedding" in questions.columns else best_chunks_of_texts
+    retrieved = cut_lineage(search(answered, index))
     stale = cut_lineage(stale_answers(replies, retrieved, index, changed))
     key = ["seq", "replied_at", "changed_at"]
     todo = stale

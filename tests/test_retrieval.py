@@ -110,3 +110,15 @@ def test_stale_answers_are_found_without_keeping_chunk_texts(spark, tables, monk
                                                 changed, templates, str(tmp_path / "ledger"))
     assert [(r.seq, r.new_answer) for r in found.collect()] == [(1, "a red page a blue page")]
     assert not any("text" in columns for columns in seen)
+
+
+def test_stale_answers_embed_each_different_question_once(spark, tables, monkeypatch, tmp_path):
+    questions, index, templates = tables
+    index = index.withColumn("embedding", hashed_embedding(F.col("text")))
+    replies = spark.sql("SELECT explode(array(1L, 2L, 3L)) AS seq, timestamp'2026-01-02' AS replied_at, 'old' AS answer")
+    changed = spark.sql("SELECT 'v' AS url, timestamp'2026-01-03' AS fetched_at")
+    seen = kept_columns(monkeypatch, retrieval)
+    found = answer_checks.refresh_stale_answers(questions, replies, index, changed, templates, str(tmp_path / "ledger"))
+    assert sorted((r.seq, r.new_answer) for r in found.collect()) == [
+        (1, "a red page a blue page"), (2, "a red page a blue page"), (3, "a blue page a red page")]
+    assert {"index_id", "question", "_first"} in seen
