@@ -34,6 +34,7 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
 
 
 SENTENCE_END = (".", "!", "?", "\n")
+DOCS_AT_ONCE = 64  # an encoded text takes about a hundred times its size
 
 
 def bpe_chunker(vocab_path: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
@@ -52,7 +53,7 @@ def bpe_chunker(vocab_path: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
         from tokenizers import Tokenizer
 
         tok = Tokenizer.from_file(vocab_path)
-        for pdf in batches:
+        for pdf in (batch.iloc[i:i + DOCS_AT_ONCE] for batch in batches for i in range(0, len(batch), DOCS_AT_ONCE)):
             texts = pdf["text"].fillna("").tolist()
             encs = tok.encode_batch(texts, add_special_tokens=False) if texts else []
             rows = {"doc_id": [], "chunk_no": [], "text": [], "n_tokens": []}

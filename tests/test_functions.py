@@ -1,8 +1,10 @@
 """Edge cases of the column functions and small operators."""
 
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from echoqa.functions.hashing import embed_texts, hashed_embedding
 from echoqa.functions.text import html_to_text
 from echoqa.functions.vectors import invalid_reason, vector_distances
 from echoqa.operators import reuse as R
-from echoqa.operators.chunking import chunk_documents
+from echoqa.operators.chunking import bpe_chunker, chunk_documents
 from echoqa.operators.retrieval import extractive_answer, fill_template
 
 
@@ -210,3 +212,12 @@ def test_page_text_lines_and_odd_numbers(spark):
     }
     df = spark.createDataFrame([(k,) for k in pages], "html string")
     assert {r.html: r.text for r in df.select("html", html_to_text(F.col("html")).alias("text")).collect()} == pages
+
+
+def test_subword_chunks_leave_the_worker_a_few_documents_at_a_time():
+    docs = pd.DataFrame({"doc_id": range(300), "text": [f"Page {i}. " + "It has many words. " * (i % 7) for i in range(300)]})
+    run = bpe_chunker(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), size=16, overlap=2)
+    together = list(run([docs]))
+    alone = pd.concat(run(docs.iloc[i:i + 1] for i in range(300)))
+    assert max(part["doc_id"].nunique() for part in together) <= 64
+    pd.testing.assert_frame_equal(pd.concat(together, ignore_index=True), alone.reset_index(drop=True))
