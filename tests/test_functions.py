@@ -221,3 +221,8 @@ def test_subword_chunks_leave_the_worker_a_few_documents_at_a_time():
     alone = pd.concat(run(docs.iloc[i:i + 1] for i in range(300)))
     assert max(part["doc_id"].nunique() for part in together) <= 64
     pd.testing.assert_frame_equal(pd.concat(together, ignore_index=True), alone.reset_index(drop=True))
+
+
+def test_texts_embedded_in_slices_have_the_same_vectors():
+    texts = [f"word{i} and word{i % 9}" for i in range(1100)]
+    np.testing.assert_array_equal(embed_texts(texts), [embed_texts([t])[0] for t in texts])
