@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echoqa.functions.hashing import hashed_embedding
-from echoqa.operators import retrieval
+from echoqa.operators import ivf, retrieval
 from echoqa.plans import answer_checks, answering
 from echoqa.session import cut_lineage
 
@@ -122,3 +122,17 @@ def test_stale_answers_embed_each_different_question_once(spark, tables, monkeyp
     assert sorted((r.seq, r.new_answer) for r in found.collect()) == [
         (1, "a red page a blue page"), (2, "a red page a blue page"), (3, "a blue page a red page")]
     assert {"index_id", "question", "_first"} in seen
+
+
+def test_the_pruned_search_takes_equal_questions_once_and_finds_the_best(tables, monkeypatch):
+    questions, index, _ = tables
+    taken = []
+
+    def search(requests, *args):
+        taken.append(requests.count())
+        return ivf.best_chunks_pruned(requests, *args)
+
+    found = retrieval.best_chunks_of_texts(questions, index, 2, color, search=search)
+    whole = retrieval.best_chunks_of_texts(questions, index, 2, color)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.select(found.columns).collect()))
+    assert taken == [3]
