@@ -51,7 +51,8 @@ class DailyReuse:
         new = answered.select((F.col("seq") + 1).alias("row_id"), F.unix_date(given).cast("long").alias("batch_id"),
                               F.col("replied_at").alias("stored_at"), "question", "answer",
                               F.date_add(given, 1).alias("found_from"))
-        H.write_batch(new, f"{self.path}/history", writer="daily")
+        # Each day's answers are brought together, or every task would write a file for every day.
+        H.write_batch(new.hint("rebalance", "batch_id"), f"{self.path}/history", writer="daily")
         self.vectors.add(self.embedder, new)
         day = F.to_date("asked_at")
         asked = questions.where(is_cacheable(F.col("question")) & day.between(F.lit(first), F.lit(last)))
