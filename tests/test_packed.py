@@ -55,3 +55,17 @@ def test_blocks_scored_a_part_at_a_time_give_the_same_rows(spark, monkeypatch):
     whole = best()
     monkeypatch.setattr(similarity, "TOPK_BLOCK", 40)
     assert len(whole) == 300 and best() == whole
+
+
+def test_questions_are_embedded_and_packed_in_one_python_worker(spark):
+    from echoqa.functions.hashing import embed_texts
+    from echoqa.functions.packed import pack_vector
+    from echoqa.operators import reuse as R
+
+    asked = spark.createDataFrame([(1, "sort a list"), (2, "?!")], "seq long, question string").selectExpr(
+        "*", "'no' AS force_reply", "'no' AS succinct_reply")
+    found = R.with_packed(R.prepare_requests(asked).select("seq", "embedding"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
+    rows = {r.seq: r.embedding for r in found.collect()}
+    assert rows == {1: pack_vector(embed_texts(["sort a list"])[0]), 2: None}
