@@ -64,7 +64,7 @@ def test_questions_are_embedded_and_packed_in_one_python_worker(spark):
 
     asked = spark.createDataFrame([(1, "sort a list"), (2, "?!")], "seq long, question string").selectExpr(
         "*", "'no' AS force_reply", "'no' AS succinct_reply")
-    found = R.with_packed(R.prepare_requests(asked).select("seq", "embedding"))
+    found = R.with_packed(R.prepare_requests(asked, R.packed_embedding).select("seq", "embedding"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython [") == 1
     rows = {r.seq: r.embedding for r in found.collect()}
