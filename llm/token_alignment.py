@@ -1,9 +1,8 @@
 """Aligning the tokens of two tokenizers over the same text.
 
-One tokenizer works on bytes, the other on pieces that begin with a space. Their
-own spans (in characters and in bytes) say where tokens end. Several tokens can
-share one character: byte-level ones, and the single bytes that pieces fall back to.
-There the bytes that the tokens stand for say where each ends.
+One tokenizer works on bytes, the other on pieces that begin with a space. Several
+tokens can share one character: byte-level ones, and the single bytes that pieces fall
+back to. So the bytes that the tokens stand for say where each ends.
 
 No token of either kind reaches over the place between a visible character and a space.
 So texts are cut there, and each different part is aligned once and remembered.
@@ -72,7 +71,7 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in ((i, self._second.id_to_piece(i)) for i in range(self._second.get_piece_size()))
         ]
-        self._known: dict[str, tuple | None] = {}
+        self._known: dict[str, tuple] = {}
         self._size = 0
 
     def align(self, text: str) -> list[tuple] | None:
@@ -81,41 +80,36 @@ class Aligner:
             parts = [part[1:] for part in _cuts.split(" " + text)]
         else:
             parts = text.split(" ")
-        known = self._known
-        new = {part for part in parts if part not in known}
-        if new:
-            new = list(new)
-            known = dict(zip(new, self._aligned(new)))
-            found = [known[part] if part in known else self._known[part] for part in parts]
+        found = list(map(self._known.get, parts))
+        if None in found:
+            new = [part for part, aligned in zip(parts, found) if aligned is None]
+            known = dict(zip(dict.fromkeys(new), self._aligned(list(dict.fromkeys(new)))))
+            found = [known[part] if aligned is None else aligned for part, aligned in zip(parts, found)]
             for part, aligned in known.items():
-                if len(part) <= PART:
+                if len(part) <= PART and aligned is not None:
                     self._known[part] = aligned
                     self._size += len(part) + 1
             if self._size > REMEMBERED:
                 self._known, self._size = {}, 0
-        else:
-            found = [known[part] for part in parts]
-        return None if None in found else found
+            if None in found:
+                return None
+        return found
 
     def _aligned(self, parts: list[str]) -> Iterator[tuple | None]:
         """(tokens of the first, tokens of the second, groups, their text, linked pairs) of each part."""
         texts = [" " + part for part in parts]
-        first = self._first.encode_batch(texts, add_special_tokens=False)
-        second = self._second.encode(parts, return_type="offset_mapping", return_bytes=True, num_threads=1)
-        for text, a, b in zip(texts, first, second):
-            data = text.encode()
-            a_ids, b_ids = a.ids, b["ids"]
+        first = self._first.encode_batch_fast(texts, add_special_tokens=False)
+        second = self._second.encode(parts, out_type=int, num_threads=1)
+        for text, a, b_ids in zip(texts, first, second):
+            data, a_ids = text.encode(), a.ids
             a_bytes, b_bytes = [self._first_bytes[i] for i in a_ids], [self._second_bytes[i] for i in b_ids]
             if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
                 yield None
                 continue
-            a_ends = [end for _, end in a.offsets]
-            # These spans leave out the space that the tokenizer puts before the text.
-            b_ends = [end + 1 for _, end in b["offsets"]]
-            if len(data) > len(text):
-                a_ends = _ends_by_characters(text, a.offsets, a_bytes)
-                b_ends = _ends_by_bytes(b_ends, b_bytes)
-            yield _grouped(a_ids, b_ids, a_ends, b_ends)
+            if len(a_ids) == 1 or len(b_ids) == 1:
+                yield _spanned(a_ids, b_ids)
+            else:
+                yield _grouped(a_ids, b_ids, list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes))))
 
 
 @lru_cache(maxsize=1)
@@ -124,24 +118,10 @@ def aligner_for(byte_tokenizer: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_tokenizer, piece_model)
 
 
-def _ends_by_characters(text: str, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Where each token ends in bytes, from spans in characters."""
-    place = [0, *accumulate(len(c.encode()) for c in text)]
-    ends, at = [], 0
-    for (_, end), (following, _), token in zip(spans, [*spans[1:], (len(text), 0)], tokens):
-        # If the next token starts inside this one's last character, the span is too coarse.
-        at = place[end] if following >= end else at + len(token)
-        ends.append(at)
-    return ends
-
-
-def _ends_by_bytes(spans: list[int], tokens: list[bytes]) -> list[int]:
-    """Where each token ends, from spans in which all but the last byte of a character are empty."""
-    ends, at = [], 0
-    for end, token in zip(spans, tokens):
-        at = end if len(token) > 1 else at + len(token)
-        ends.append(at)
-    return ends
+def _spanned(a_ids: list[int], b_ids: list[int]) -> tuple:
+    """What :func:`_grouped` gives if one side is a single token: it overlaps all of the other side."""
+    pairs = array("q", [a * _SECOND + b for a in a_ids for b in b_ids])
+    return len(a_ids), len(b_ids), 1, f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}", pairs.tobytes()
 
 
 def _grouped(a_ids: list[int], b_ids: list[int], a_ends: list[int], b_ends: list[int]) -> tuple:
@@ -170,8 +150,9 @@ def _aligned(models):
                 for text in rows["text"].to_pylist():
                     parts = (aligner.align(text) if text else None) or [(0, 0, 0, "", b"")]
                     n_a, n_b, n_groups, groups, pairs = zip(*parts)
-                    out.append((sum(n_a), sum(n_b), sum(n_groups), sum(map(len, pairs)) // 8, ";".join(groups)))
-                    linked.append(np.unique(np.frombuffer(b"".join(pairs), dtype=np.int64), return_counts=True))
+                    pairs = np.frombuffer(b"".join(pairs), dtype=np.int64)
+                    out.append((sum(n_a), sum(n_b), sum(n_groups), len(pairs), ";".join(groups)))
+                    linked.append(np.unique(pairs, return_counts=True))
                 bounds = pa.array(np.r_[0, np.cumsum([len(own) for own, _ in linked])], pa.int32())
                 pairs, times = (pa.ListArray.from_arrays(bounds, np.concatenate(part)) for part in zip(*linked))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.string()))]

@@ -87,6 +87,11 @@ def test_equals_whole_texts(spark, monkeypatch, common):
         assert want[6] is None or got[6] == want[6], TEXTS[i]
 
 
+def test_a_single_token_is_linked_with_the_whole_other_side():
+    assert token_alignment._spanned([7], [1, 2, 3]) == token_alignment._grouped([7], [1, 2, 3], [6], [1, 4, 6])
+    assert token_alignment._spanned([1, 2], [7]) == token_alignment._grouped([1, 2], [7], [2, 6], [6])
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align(docs, *FILES).count() == 0
