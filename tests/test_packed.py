@@ -42,6 +42,13 @@ def test_larger_searches_do_not_copy_rows_to_ever_more_blocks():
     assert left == [1, 3, 32, 32] and right == [1, 1, 25, 245]
 
 
+def test_long_rows_are_copied_to_few_blocks():
+    assert similarity._topk_blocks(100, 50) == (1, 1)
+    assert similarity._topk_blocks(60_000, 7_000) == (8, 1)
+    assert similarity._topk_blocks(200_000, 70_000) == (4, 8)
+    assert similarity._topk_blocks(8_000_000, 8_000_000) == (31, 245)
+
+
 def test_blocks_scored_a_part_at_a_time_give_the_same_rows(spark, monkeypatch):
     rng = np.random.default_rng(5)
     schema = "{} long, embedding array<float>"
