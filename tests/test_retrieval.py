@@ -87,7 +87,7 @@ def test_answers_are_kept_without_their_prompts(tables, monkeypatch):
     found = {r.seq: (r.prompt, r.answer) for r in answering.answer_questions(*tables, embedder=color, k=1).collect()}
     assert found == {1: ("a red page|red", "a red page"), 2: ("a red page|red", "a red page"), 3: ("blue", "a blue page"),
                      4: ("|red", "")}
-    assert {"seq", "answer"} in seen and not any(columns & {"prompt", "context", "text"} for columns in seen)
+    assert seen == []
 
 
 def test_a_given_generator_needs_no_kept_prompts(tables, monkeypatch):
@@ -98,7 +98,24 @@ def test_a_given_generator_needs_no_kept_prompts(tables, monkeypatch):
     seen = kept_columns(monkeypatch, answering, retrieval)
     found = answering.answer_questions(*tables, generator=generator, embedder=color, k=1)
     assert {r.seq: r.answer for r in found.collect()} == {1: "A RED PAGE|RED", 2: "A RED PAGE|RED", 3: "BLUE", 4: "|RED"}
-    assert not any(columns & {"prompt", "context", "text"} for columns in seen)
+    assert {"seq", "answer"} in seen and not any(columns & {"prompt", "context", "text"} for columns in seen)
+
+
+def test_chunks_are_kept_once_for_each_different_text(tables, monkeypatch):
+    questions, index, templates = tables
+    rows = []
+
+    def counted(df, *args):
+        kept = cut_lineage(df, *args)
+        if "_chunks" in kept.columns:
+            rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(retrieval, "cut_lineage", counted)
+    asked = retrieval.TextContexts(questions, index, 1, color).add_to(questions)
+    found = {r.seq: r.prompt for r in retrieval.prompt_render(asked, templates).collect()}
+    assert found == {1: "a red page|red", 2: "a red page|red", 3: "blue", 4: "|red"}
+    assert rows == [2]
 
 
 def test_stale_answers_are_found_without_keeping_chunk_texts(spark, tables, monkeypatch, tmp_path):
